@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.jobs.landed import job_store
 from hirelake.plans import dimensions, facts, marts, staging
+from hirelake.plans.refresh import refresh_star
 from hirelake.session import materialize
 from hirelake.sources.tables import read_raw_snapshot
 
@@ -174,3 +176,9 @@ def salary_rollup_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_mentions_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword mentions per role for the default keyword list."""
     return marts.skill_mentions_by_role(_stg(spark, data_dir))
+
+
+def refresh_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and store staging, dimensions and fact, publish both reports; row count per object."""
+    store, _ = job_store(spark, "refresh_star", warehouse)
+    return refresh_star(spark, read_raw_snapshot(spark, data_dir), store)
