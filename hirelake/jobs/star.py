@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import dimensions, facts, marts, staging
+from hirelake.plans import dimensions, facts, marts, quality, staging
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import materialize
 from hirelake.sources.tables import read_raw_snapshot
@@ -182,3 +182,25 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Rebuild and store staging, dimensions and fact, publish both reports; row count per object."""
     store, _ = job_store(spark, "refresh_star", warehouse)
     return refresh_star(spark, read_raw_snapshot(spark, data_dir), store)
+
+
+def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with swapped, hourly-sized, outsized or one-sided salaries."""
+    return quality.salary_anomalies(read_raw_snapshot(spark, data_dir))
+
+
+def ambiguous_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with several regions and their fan-out in the city-joined fact."""
+    stg = _stg(spark, data_dir)
+    return quality.ambiguous_cities(stg, materialize(dimensions.dim_location(stg)))
+
+
+def unresolved_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose keys are NULL or missing from their dimension."""
+    star = build_star(read_raw_snapshot(spark, data_dir))
+    return quality.unresolved_fact_keys(star.fact("city"), star.roles, star.locations, star.days)
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names differing only by case or surrounding white space."""
+    return quality.company_name_variants(read_raw_snapshot(spark, data_dir))
