@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import dimensions, facts, marts, quality, staging
+from hirelake.plans import approximate, dimensions, facts, marts, quality, staging
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import materialize
 from hirelake.sources.tables import read_raw_snapshot
@@ -204,3 +204,18 @@ def unresolved_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names differing only by case or surrounding white space."""
     return quality.company_name_variants(read_raw_snapshot(spark, data_dir))
+
+
+def approx_salary_quantiles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the salary midpoint per role."""
+    return approximate.salary_quantiles_by_role(_stg(spark, data_dir))
+
+
+def approx_distinct_companies_by_role_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct hiring companies per role and week."""
+    return approximate.distinct_companies_by_role_week(_stg(spark, data_dir))
+
+
+def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies holding at least 1% of snapshot rows, found with a one-pass summary."""
+    return approximate.top_companies(read_raw_snapshot(spark, data_dir))
