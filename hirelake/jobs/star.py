@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import approximate, dimensions, facts, marts, quality, staging
+from hirelake.plans import approximate, dimensions, facts, marts, prediction, quality, resolution, staging
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import materialize
 from hirelake.sources.tables import read_raw_snapshot
@@ -219,3 +219,18 @@ def approx_distinct_companies_by_role_week(spark: SparkSession, data_dir: str) -
 def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies holding at least 1% of snapshot rows, found with a one-pass summary."""
     return approximate.top_companies(read_raw_snapshot(spark, data_dir))
+
+
+def salary_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted salary midpoint for staged rows without one, learned from rows with both bounds."""
+    return prediction.predict_missing(_stg(spark, data_dir))
+
+
+def near_duplicate_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of adverts re-posted under different ids (same company and job, similar text)."""
+    return resolution.near_duplicate_adverts(read_raw_snapshot(spark, data_dir))
+
+
+def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company spelling with the canonical company it resolves to."""
+    return resolution.company_name_clusters(read_raw_snapshot(spark, data_dir))
