@@ -1,8 +1,8 @@
 """The postings fact: staged postings with role, location and date keys.
 
-Two location matches exist. ``city`` joins on the city alone, as the original model did:
-a city that occurs with several regions matches each of them, so its postings fan out
-and count once per region in every report. ``city_region`` matches city and region
+Two location matches exist. ``city`` joins on the city alone (the default, kept for
+compatibility with existing reports): a city that occurs with several regions matches each
+of them, so its postings fan out and count once per region in every report. ``city_region`` matches city and region
 null-safely and gives exactly one fact row per staged row.
 
 Dimensions are small, so each is broadcast after its row count is checked; the fact side
