@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import language, learning, quality, toxicity
+from hirelake.llm import contamination, language, learning, mixture, quality, secrets, toxicity
 from hirelake.sources.tables import read_table
 
 
@@ -49,3 +49,51 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(documents, documents.where(~out).select("doc_id", F.col("lang").alias("label")))
     found = documents.select("doc_id", out.alias("held_out"), language.language(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the three base rules, a digest of their spans, and all spans.
+
+    A null text has none. ``base_sha256`` is the digest of the base spans written as
+    kind:start:end in order of start; ``spans`` also lists those of the further rules.
+    """
+    found = read_table(spark, data_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin(*secrets.BASE))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in secrets.BASE),
+        F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_text(F.col("found")).alias("spans"),
+    )
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, word windows of ten at a time.
+
+    Returns doc_id, n_words, n_hit (words inside an occurring window), n_items, a digest of
+    the item ids, contaminated, and n_near (windows that occur with moved words).
+    """
+    documents = read_table(spark, data_dir, "documents")
+    found = contamination.find_passages(documents, read_table(spark, data_dir, "benchmark")).withColumnRenamed("doc_id", "_doc")
+    none = F.array().cast("array<string>")
+    items = F.coalesce(F.array_sort(F.array_distinct(F.col("phrases.item_id").cast("array<string>"))), none)
+    counted = documents.select("doc_id", contamination.count_words(F.col("text")).alias("n_words"))
+    return counted.join(found, F.col("doc_id") == F.col("_doc"), "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce(contamination.hit_words(F.col("phrases")), F.lit(0).cast("long")).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.coalesce(F.size("phrases"), F.lit(0)) > 0).alias("contaminated"),
+        F.coalesce(F.size("near"), F.lit(0)).cast("long").alias("n_near"),
+    )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from every document.
+
+    Returns doc_id, size, source_size and target of its source, and taken, repeats counted.
+    """
+    pieces, _ = mixture.plan_mixture(read_table(spark, data_dir, "documents"))
+    return pieces.groupBy("doc_id", "_tie", "size", "source_size", "target").agg(F.sum("words").alias("taken")).drop("_tie")
