@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import contamination, language, learning, mixture, quality, secrets, toxicity
+from hirelake.llm import contamination, language, learning, mixture, near_duplicates, near_vectors, quality, secrets, toxicity
 from hirelake.sources.tables import read_table
 
 
@@ -97,3 +97,15 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pieces, _ = mixture.plan_mixture(read_table(spark, data_dir, "documents"))
     return pieces.groupBy("doc_id", "_tie", "size", "source_size", "target").agg(F.sum("words").alias("taken")).drop("_tie")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document: doc_id, class_id (its smallest doc_id) and kept."""
+    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of cosine 0.98 or more within each label: vec_id, n_links, component_id and kept."""
+    found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
