@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import contamination, language, learning, mixture, near_duplicates, near_vectors, quality, secrets, toxicity
+from hirelake.llm import (
+    contamination,
+    language,
+    learning,
+    mixture,
+    near_duplicates,
+    near_vectors,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+    web_archive,
+)
 from hirelake.sources.tables import read_table
 
 
@@ -109,3 +121,17 @@ def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of cosine 0.98 or more within each label: vec_id, n_links, component_id and kept."""
     found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and a digest of the rest.
+    """
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def derive_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every page, linked to the page's response record."""
+    return web_archive.derive_records(web_archive.responses(read_table(spark, data_dir, "pages")))
