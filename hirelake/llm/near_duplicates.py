@@ -1,17 +1,21 @@
 """Groups of near-duplicate documents: weighted MinHash bands propose pairs, shingles decide.
 
 Copies with the same words are one class and take part once. In each bucket of equal bands
-all classes are first compared with its smallest one, which joins large groups of
-near-copies with few comparisons. Only where a bucket then still holds several groups are
+all classes are first compared with one leader, which joins large groups of near-copies with
+few comparisons. Only where a bucket then still holds several groups are
 classes of different groups compared with each other, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm import dealing
 from hirelake.llm.dart_minhash import signed, units
+from hirelake.llm.dealing import deal
 from hirelake.operators.components import connected_components
 from hirelake.session import materialize
 
@@ -30,6 +34,51 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, threshold: float = SIM
     return both.where(shared >= threshold * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def _links_between_groups(documents: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) that join groups of ``members`` (bucket, rep, component) holding similar documents of one bucket.
+
+    Documents are compared inside tasks, block by block, and only links that join groups leave them.
+    """
+    ids = members.select(F.col("rep").alias("_id")).distinct()
+    cut = documents.join(ids, F.col("doc_id") == F.col("_id")).select(F.col("_id").alias("rep"), units(F.col("text")).alias("units"))
+    met = deal(members, ["bucket"], "rep", block=256, pack=1024).select("rep", "component", "unit", "side", "pack").join(materialize(cut), "rep")
+
+    def compare(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.sort_values(["unit", "rep"], kind="stable")
+        rep, component, side, sets = (pack[c].to_numpy() for c in ("rep", "component", "side", "units"))
+        out = []
+        for a, b in dealing.units(pack["unit"].to_numpy()):
+            shared = shared_units(sets[a:b])
+            size = np.array([len(x) for x in sets[a:b]])
+            linked = shared >= threshold * (size[:, None] + size[None, :] - shared)
+            linked &= component[a:b, None] != component[None, a:b]
+            pairs = np.stack(np.nonzero(np.triu(linked)))
+            low = dealing.local_groups(pairs, b - a)
+            out += [(x, y) for x, y in zip(rep[a:b], rep[a:b][low], strict=True) if x != y]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    kind = members.schema["rep"].dataType.simpleString()
+    return met.groupBy("pack").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
+def shared_units(sets: np.ndarray) -> np.ndarray:
+    """Number of common values of each two of the given arrays, each without repeats."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = count[value] > 1
+    column = np.cumsum(count > 1) - 1
+    owner, value = owner[common], column[value[common]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(value[-1]) + 1 if len(value) else 0, 4096):
+        a, b = np.searchsorted(value, [first, first + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[a:b], value[a:b] - first] = 1
+        total += held @ held.T
+    return total
+
+
 def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every document: the smallest doc_id of its group of near-duplicates.
 
@@ -38,28 +87,22 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> Data
     """
     texts = documents.select("doc_id", "text")
     told = materialize(texts.select("doc_id", signed(F.col("text")).alias("_s")).select("doc_id", "_s.key", "_s.bands"))
-    classes = told.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("rep"))
-    classes = materialize(classes)
+    classes = materialize(told.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("rep")))
     banded = told.join(classes.select(F.col("rep").alias("doc_id"), F.col("key").alias("_key")), "doc_id").where(F.col("key") == F.col("_key"))
     buckets = banded.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("rep").alias("lead"), F.max("rep").alias("_last")).where("lead <> _last").drop("_last")
     members = materialize(buckets.join(shared, "bucket"))
 
-    tried = materialize(members.where("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b")).distinct())
-    links = materialize(similar_pairs(texts, tried, threshold))
+    led = materialize(members.where("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b")).distinct())
+    links = materialize(similar_pairs(texts, led, threshold))
     groups = connected_components(links)
 
     placed = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b").select("bucket")
-    placed = materialize(placed.join(mixed, "bucket", "left_semi"))
-    held = placed.select("bucket", "component").distinct()
-    across = held.select("bucket", F.col("component").alias("ca")).join(held.select("bucket", F.col("component").alias("cb")), "bucket").where("ca < cb")
-    side = lambda name: placed.select("bucket", F.col("component").alias(f"c{name}"), F.col("rep").alias(name))
-    rest = across.join(side("a"), ["bucket", "ca"]).join(side("b"), ["bucket", "cb"]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = materialize(rest.distinct().join(tried, ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionByName(similar_pairs(texts, rest, threshold)))
+    undecided = materialize(placed.join(mixed, "bucket", "left_semi"))
+    groups = connected_components(links.unionByName(_links_between_groups(texts, undecided, threshold)))
 
     resolved = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(F.col("key").alias("_key"), F.coalesce("component", "rep").alias("class_id"))
     return told.join(resolved, F.col("key") == F.col("_key"), "left").groupBy("doc_id").agg(F.coalesce(F.min("class_id"), F.col("doc_id")).alias("class_id"))

@@ -14,13 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.dealing import deal, local_groups, units
 from hirelake.operators.components import connected_components
 from hirelake.session import materialize
 
-#: Vectors that are compared with each other in one step at most.
-BLOCK = 1024
-_PACK = 4096
-
 
 def learn_rotation(x: np.ndarray, bits: int, rounds: int = 40, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """(offset, projection) whose signs are the codes: principal axes, turned until they lie close to the signs."""
@@ -63,20 +60,6 @@ def _links(side: np.ndarray, codes: np.ndarray, x: np.ndarray, table: int, table
     return np.stack([a, b])
 
 
-def _local_groups(pairs: np.ndarray, n: int) -> np.ndarray:
-    """Smallest index that each of ``n`` rows reaches through ``pairs``."""
-    low = np.arange(n)
-    while True:
-        least = np.minimum(low[pairs[0]], low[pairs[1]])
-        new = low.copy()
-        np.minimum.at(new, pairs[0], least)
-        np.minimum.at(new, pairs[1], least)
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000) -> DataFrame:
     """(vec_id, n_links, component_id) of every vector in ``vectors`` (vec_id, embedding, label).
 
@@ -137,33 +120,19 @@ def _compare(distinct: DataFrame, center: np.ndarray, turn: np.ndarray, tables:
         return pd.Series(list(found), dtype=object)
 
     rows = distinct.where(F.size("embedding") == dims).select("label", "rep", "copies", "embedding", F.posexplode(values("embedding")).alias("t", "value"))
-    # A bucket larger than a block is dealt into parts, and each part meets each other one.
-    full = rows.groupBy("label", "t", "value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").withColumn("_parts", F.ceil(F.col("_n") / BLOCK))
-    part = F.pmod(F.xxhash64("rep"), F.col("_parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
-    met = rows.join(full, ["label", "t", "value"]).withColumn("_part", part).withColumn("_other", other)
-    key = F.xxhash64("label", "t", "value", F.least("_part", "_other"), F.greatest("_part", "_other"))
-    packs = max(1, distinct.count() * len(tables) // _PACK)
-    met = met.select(
-        "rep", "copies", "embedding", "t", key.alias("unit"), F.when(F.col("_part") == F.col("_other"), 0).when(F.col("_part") < F.col("_other"), 1).otherwise(2).alias("side"),
-        F.pmod(key, F.lit(packs)).alias("pack"),
-    )
+    met = deal(rows, ["label", "t", "value"], "rep").select("rep", "copies", "embedding", "t", "unit", "side", "pack")
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
         out = []
         pack = pack.sort_values(["unit", "rep"], kind="stable")
         x, rep, copies, t, side = unit(pack["embedding"]), *(pack[c].to_numpy() for c in ("rep", "copies", "t", "side"))
         codes = signs(x)
-        edges = np.flatnonzero(np.diff(pack["unit"].to_numpy(), prepend=0, append=0) != 0)
-        edges = np.unique(np.concatenate([[0], edges, [len(pack)]]))
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            if b - a < 2:
-                continue
+        for a, b in units(pack["unit"].to_numpy()):
             pairs = _links(side[a:b], codes[a:b], x[a:b], t[a], tables, cosine)
             if pairs.size:
                 n = np.bincount(pairs[0], copies[a:b][pairs[1]], b - a) + np.bincount(pairs[1], copies[a:b][pairs[0]], b - a)
                 on = np.flatnonzero(n)
-                low = _local_groups(pairs, b - a)
+                low = local_groups(pairs, b - a)
                 out.append(pd.DataFrame({"rep": rep[a:b][on], "n": n[on].astype(np.int64), "low": rep[a:b][low[on]]}))
         return pd.concat(out) if out else pd.DataFrame({"rep": [], "n": [], "low": []}).astype(np.int64)
 
