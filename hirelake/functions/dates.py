@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from hirelake.functions import as_col
 
 
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
 def wall_clock(text) -> Column:
     """ISO-8601 text as a zone-less timestamp: offset dropped, a date alone is midnight.
 
@@ -24,7 +27,7 @@ def wall_clock(text) -> Column:
 def is_bad_datetime(text) -> Column:
     """True when the text is present but is not an ISO-8601 date or date-time."""
     t = as_col(text)
-    return t.isNotNull() & wall_clock(t).isNull()
+    return t.isNotNull() & (wall_clock(t).isNull() | ~t.rlike(ISO_8601))
 
 
 def posting_day(ts) -> Column:

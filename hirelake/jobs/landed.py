@@ -125,9 +125,12 @@ def upsert_snapshot_incremental(
     n_hits, n_ids, n_null = loading.audit_counts(landed)
     if n_null:
         raise loading.KeyCheckFailed(f"{n_null} hits have a NULL id; the batch is not merged")
+    if not n_hits:
+        raise loading.KeyCheckFailed("the batch has no hits; nothing is merged")
     batch = loading.snapshot_rows(landed, load_ts)
-    merged = loading.upsert_rows(read_raw_snapshot(spark, data_dir), batch)
-    return store.replace(loading.RAW_SCHEMA, loading.RAW_TABLE, merged)
+    stored = store.exists(loading.RAW_SCHEMA, loading.RAW_TABLE)
+    base = store.table(loading.RAW_SCHEMA, loading.RAW_TABLE) if stored else read_raw_snapshot(spark, data_dir)
+    return store.replace(loading.RAW_SCHEMA, loading.RAW_TABLE, loading.upsert_rows(base, batch))
 
 
 def salary_by_country_role(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
 from hirelake.plans import approximate, dimensions, facts, marts, prediction, quality, resolution, staging
-from hirelake.plans.refresh import refresh_star
+from hirelake.plans.refresh import publish_reports, refresh_star
 from hirelake.session import materialize
+from hirelake.sinks.tables import TableStore
 from hirelake.sources.tables import read_raw_snapshot
 
 
@@ -43,13 +44,35 @@ def build_star(raw: DataFrame) -> Star:
     )
 
 
+def _stored_star(spark: SparkSession, data_dir: str, warehouse: str | None) -> tuple[TableStore, Star]:
+    """Store staging and dimensions, fully replaced, and read the later models from them."""
+    store, _ = job_store(spark, "star", warehouse)
+    stg = store.replace("staging", "stg_postings", _stg(spark, data_dir))
+    return store, Star(
+        stg=stg,
+        roles=store.replace("dimensions", "dim_role", dimensions.dim_role(stg)),
+        locations=store.replace("dimensions", "dim_location", dimensions.dim_location(stg)),
+        days=store.replace("dimensions", "dim_date", dimensions.dim_date(stg)),
+    )
+
+
+def _stored(spark: SparkSession, schema: str, name: str, model: DataFrame, warehouse: str | None) -> DataFrame:
+    return job_store(spark, name, warehouse)[0].replace(schema, name, model)
+
+
+def _report(spark: SparkSession, data_dir: str, name: str, warehouse: str | None) -> DataFrame:
+    store, star = _stored_star(spark, data_dir, warehouse)
+    store.replace("facts", "job_postings_fact", star.fact("city"))
+    return publish_reports(store, name)[0]
+
+
 def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_postings(read_raw_snapshot(spark, data_dir))
 
 
-def stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_postings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Staged postings: one cleaned row per raw row."""
-    return _stg(spark, data_dir)
+    return _stored(spark, "staging", "stg_postings", _stg(spark, data_dir), warehouse)
 
 
 def stg_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +85,30 @@ def stg_salary_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.with_salary_flags(_stg(spark, data_dir))
 
 
-def dim_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_role(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Role dimension."""
-    return dimensions.dim_role(_stg(spark, data_dir))
+    return _stored(spark, "dimensions", "dim_role", dimensions.dim_role(_stg(spark, data_dir)), warehouse)
 
 
-def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Location dimension."""
-    return dimensions.dim_location(_stg(spark, data_dir))
+    return _stored(spark, "dimensions", "dim_location", dimensions.dim_location(_stg(spark, data_dir)), warehouse)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Date dimension, in day order."""
-    return dimensions.dim_date(_stg(spark, data_dir))
+    return _stored(spark, "dimensions", "dim_date", dimensions.dim_date(_stg(spark, data_dir)), warehouse).orderBy("date_day")
 
 
-def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_company(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Company dimension over exact company names."""
-    return dimensions.dim_company(_stg(spark, data_dir))
+    return _stored(spark, "dimensions", "dim_company", dimensions.dim_company(_stg(spark, data_dir)), warehouse)
 
 
-def fact_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_postings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fact table with the city-only location match (ambiguous cities fan out)."""
-    return build_star(read_raw_snapshot(spark, data_dir)).fact("city")
+    store, star = _stored_star(spark, data_dir, warehouse)
+    return store.replace("facts", "job_postings_fact", star.fact("city"))
 
 
 def fact_postings_city_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +123,9 @@ def fact_postings_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.with_company_key(star.fact("city_region"), companies)
 
 
-def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_role(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Average salary midpoint per role over the city-joined fact, best paid first."""
-    star = build_star(read_raw_snapshot(spark, data_dir))
-    return marts.salary_by_role(star.fact("city"), star.roles)
+    return _report(spark, data_dir, "average_salary_by_role", warehouse)
 
 
 def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +134,9 @@ def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.salary_range_by_role(star.fact("city"), star.roles)
 
 
-def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_by_location(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Average salary midpoint per role and region over the city-joined fact."""
-    star = build_star(read_raw_snapshot(spark, data_dir))
-    return marts.salary_by_location(star.fact("city"), star.roles, star.locations)
+    return _report(spark, data_dir, "average_salary_by_location", warehouse)
 
 
 def salary_by_location_city_region(spark: SparkSession, data_dir: str) -> DataFrame:

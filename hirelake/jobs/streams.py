@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs.landed import default_load_ts
 from hirelake.plans.extraction import extract
 from hirelake.session import run_dir
-from hirelake.sources.tables import read_api_responses, read_landed_files, read_raw_snapshot
+from hirelake.sources.tables import read_api_responses, read_landed_files, read_raw_snapshot, table_path
 from hirelake.streaming.captures import (
     CaptureStreamPaths,
     read_stream_counts,
@@ -22,10 +22,15 @@ from hirelake.streaming.captures import (
 from hirelake.streaming.snapshot import SnapshotStreamPaths, current_snapshot, start_snapshot_stream
 
 
+def _source(data_dir: str, name: str) -> str:
+    """The table's path, a single file or a folder of parts, as a pattern: streams take single files only by pattern."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def _run_capture_stream(spark: SparkSession, data_dir: str, root: str | None, count_weeks: bool) -> CaptureStreamPaths:
     paths = CaptureStreamPaths(root or run_dir(spark, "capture_stream"))
     schema = read_api_responses(spark, data_dir).schema
-    query = start_capture_stream(spark, data_dir, paths, schema, glob="api_responses.parquet", count_weeks=count_weeks)
+    query = start_capture_stream(spark, _source(data_dir, "api_responses"), paths, schema, count_weeks=count_weeks)
     query.awaitTermination()
     return paths
 
@@ -48,6 +53,6 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | None
     """Merge landed files into the raw snapshot as a stream; returns the merged snapshot."""
     paths = SnapshotStreamPaths(root or run_dir(spark, "snapshot_stream"))
     schema = read_landed_files(spark, data_dir).schema
-    query = start_snapshot_stream(spark, data_dir, paths, schema, glob="landed_files.parquet")
+    query = start_snapshot_stream(spark, _source(data_dir, "landed_files"), paths, schema)
     query.awaitTermination()
     return current_snapshot(spark, read_raw_snapshot(spark, data_dir), paths, default_load_ts(spark, data_dir))

@@ -21,8 +21,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, extra_order: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per ``keys``: the latest by ``ts`` (then ``extra_order``)."""
-    return first_per_key(df, keys, [F.col(ts).desc(), *extra_order])

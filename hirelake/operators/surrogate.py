@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import materialize
+
 _PARTITION_BASE = 1 << 33
 
 
@@ -40,7 +42,8 @@ def number_in_order(
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = df.columns
-    ranged = (
+    # Stored once: a second range partitioning could draw other bounds and so other positions.
+    ranged = materialize(
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -23,7 +23,7 @@ from hirelake.operators.paging import (
     planned_pages,
 )
 from hirelake.schemas import LANDED_HIT_COLUMNS, PAGE
-from hirelake.sources.envelopes import FAILFAST, job_fields
+from hirelake.sources.envelopes import job_fields, json_document
 
 
 def search_labels(df: DataFrame, country: str = "country", title: str = "job_title") -> list:
@@ -51,7 +51,7 @@ def distinct_captures(responses: DataFrame) -> DataFrame:
     body that is not valid JSON fails the job.
     """
     rows = by_search(responses).dropDuplicates(PAGE_KEY + ["fetched_at"])
-    parsed = F.when(F.col("status") == 200, F.from_json(F.col("body"), PAGE, FAILFAST))
+    parsed = F.when(F.col("status") == 200, json_document(F.col("body"), PAGE))
     return rows.select(*PAGE_KEY, "fetched_at", "status", parsed.alias("parsed"))
 
 
@@ -63,7 +63,7 @@ def decoded_view(captures: DataFrame) -> DataFrame:
         "fetched_at",
         "status",
         F.when(ok, F.coalesce(F.col("parsed.count"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("count"),
-        F.when(ok, F.coalesce(F.size("parsed.results"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("n_results"),
+        F.when(ok, F.when(F.col("parsed.results").isNull(), 0).otherwise(F.size("parsed.results"))).otherwise(F.lit(0)).cast("int").alias("n_results"),
     )
 
 
@@ -108,7 +108,7 @@ def extract(responses: DataFrame, page_size: int = 50, page_cap: int = 10) -> Ex
         .withColumn("total", F.coalesce(F.max(F.when(first_ok, F.col("parsed.count"))).over(search_w), F.lit(0)))
         .withColumn("n_planned", planned_page_count(F.col("total"), page_size, page_cap))
         .withColumn(
-            "n_results", F.when(F.col("captured"), F.coalesce(F.size("parsed.results"), F.lit(0))).otherwise(F.lit(0))
+            "n_results", F.when(F.col("captured"), F.when(F.col("parsed.results").isNull(), 0).otherwise(F.size("parsed.results"))).otherwise(F.lit(0))
         )
     )
 

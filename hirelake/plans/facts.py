@@ -18,7 +18,7 @@ from hirelake.functions import dates
 from hirelake.plans.dimensions import DIM_COMPANY_CTE, DIM_DATE_CTE, DIM_LOCATION_CTE, DIM_ROLE_CTE
 from hirelake.plans.staging import STAGED_POSTINGS_CTE
 from hirelake.schemas import FACT_COLUMNS
-from hirelake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from hirelake.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 LOCATION_MATCHES = ("city", "city_region")
 
@@ -29,7 +29,7 @@ def fact_postings(
     locations: DataFrame,
     days: DataFrame,
     location_match: str = "city",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach ``role_id``, ``location_id`` and ``date_id`` to every staged row.
 
@@ -39,11 +39,11 @@ def fact_postings(
     """
     if location_match not in LOCATION_MATCHES:
         raise ValueError(f"location_match must be one of {LOCATION_MATCHES}, got {location_match!r}")
-    r = broadcast_if_small(roles.select("role_id", F.col("role").alias("_d_role")), max_broadcast_rows)
-    d = broadcast_if_small(days.select("date_id", F.col("date_day").alias("_d_day")), max_broadcast_rows)
+    r = broadcast_if_small(roles.select("role_id", F.col("role").alias("_d_role")), max_broadcast_bytes)
+    d = broadcast_if_small(days.select("date_id", F.col("date_day").alias("_d_day")), max_broadcast_bytes)
     loc = broadcast_if_small(
         locations.select("location_id", F.col("city").alias("_d_city"), F.col("region").alias("_d_region")),
-        max_broadcast_rows,
+        max_broadcast_bytes,
     )
     s = stg.withColumn("_day", dates.posting_day("job_posted_date"))
     if location_match == "city":
@@ -70,13 +70,13 @@ def fact_postings(
     )
 
 
-def with_company_key(fact: DataFrame, companies: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_company_key(fact: DataFrame, companies: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``company_id`` by exact company name; NULL for a NULL name.
 
     The company dimension grows with the data, so it is broadcast only under the row
     bound and otherwise joined by a shuffle on the name.
     """
-    c = broadcast_if_small(companies.select("company_id", F.col("company_name").alias("_d_company")), max_broadcast_rows)
+    c = broadcast_if_small(companies.select("company_id", F.col("company_name").alias("_d_company")), max_broadcast_bytes)
     joined = fact.join(c, F.col("company_name") == F.col("_d_company"), "left")
     cols = FACT_COLUMNS[:4] + ["company_id"] + FACT_COLUMNS[4:]
     return joined.select(*cols)

@@ -45,7 +45,7 @@ def preview(hits: DataFrame, n: int = 3) -> DataFrame:
 def envelope_counts(envelopes: DataFrame) -> DataFrame:
     """Hits per landed file and label; empty envelopes give 0."""
     return envelopes.select(
-        "path", "job_title_short", "country", F.coalesce(F.size("jobs"), F.lit(0)).cast("int").alias("n_jobs")
+        "path", "job_title_short", "country", F.when(F.col("jobs").isNull(), 0).otherwise(F.size("jobs")).cast("int").alias("n_jobs")
     )
 
 

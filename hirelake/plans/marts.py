@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from hirelake.functions import dates, keywords, salary
 from hirelake.plans.facts import FACT_CITY_CTES, FACT_CITY_REGION_CTES
 from hirelake.plans.staging import STAGED_POSTINGS_CTE
-from hirelake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from hirelake.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 
 def _avg_salary(name: str = "average_salary"):
     return salary.round_half_away(F.avg("salary_avg_year")).alias(name)
 
 
-def salary_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def salary_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Average midpoint per role over the fact rows, best paid first; a NULL role is its own group."""
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_rows)
+    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
     return (
         fact.join(r, "role_id", "left")
         .groupBy(F.col("role").alias("roles"))
@@ -34,9 +34,9 @@ def salary_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_rows: int =
     )
 
 
-def salary_range_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def salary_range_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``salary_by_role`` plus the lowest minimum and highest maximum advertised salary."""
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_rows)
+    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
     return (
         fact.join(r, "role_id", "left")
         .groupBy(F.col("role").alias("roles"))
@@ -46,14 +46,14 @@ def salary_range_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_rows:
 
 
 def salary_by_location(
-    fact: DataFrame, roles: DataFrame, locations: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, roles: DataFrame, locations: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
     """Average midpoint per (role, region); rows without a location or role are dropped.
 
     A NULL region is labelled ``n/a`` after grouping. Order: role, then best-paid region.
     """
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_rows)
-    loc = broadcast_if_small(locations.select("location_id", "region"), max_broadcast_rows)
+    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
+    loc = broadcast_if_small(locations.select("location_id", "region"), max_broadcast_bytes)
     return (
         fact.join(loc, "location_id", "inner")
         .join(r, "role_id", "inner")

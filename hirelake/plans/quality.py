@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalized_name
 from hirelake.plans.facts import FACT_CITY_CTES
-from hirelake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from hirelake.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 
 def salary_anomalies(raw: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def unresolved_fact_keys(
     roles: DataFrame,
     locations: DataFrame,
     days: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Fact rows per (key, reason) whose key is NULL or missing from its dimension."""
     keyed = fact.select("role_id", "location_id", "date_id")
     checks = []
     for key, dim in (("role_id", roles), ("location_id", locations), ("date_id", days)):
-        known = broadcast_if_small(dim.select(F.col(key).alias(f"_k_{key}")).distinct(), max_broadcast_rows)
+        known = broadcast_if_small(dim.select(F.col(key).alias(f"_k_{key}")).distinct(), max_broadcast_bytes)
         keyed = keyed.join(known, F.col(key) == F.col(f"_k_{key}"), "left")
         checks.append((key, "null", F.col(key).isNull()))
         checks.append((key, "dangling", F.col(key).isNotNull() & F.col(f"_k_{key}").isNull()))

@@ -61,19 +61,28 @@ def refresh_star(spark: SparkSession, raw: DataFrame, store: TableStore, locatio
     fact = facts.fact_postings(stg, roles_v.data, loc_v.data, days_v.data, location_match)
     fact_v = store.write_version("facts", "job_postings_fact", fact)
     written.append(fact_v)
+
+    # The reports run on the new versions first, so one that fails leaves every stored table as it was.
+    new = {"fact": fact_v.data, "roles": roles_v.data, "locations": loc_v.data}
+    counts = [(f"{v.schema}.{v.name}", v.data.count()) for v in written]
+    counts += [(f"marts.{name}", spark.sql(sql, **new).count()) for name, sql in REPORTS.items()]
+
     store.swap_all(written)
+    publish_reports(store, *REPORTS)
+    return spark.createDataFrame(counts, "object string, row_count bigint")
+
 
-    names = {
+REPORTS = {"average_salary_by_role": SALARY_BY_ROLE_VIEW, "average_salary_by_location": SALARY_BY_LOCATION_VIEW}
+
+
+def publish_reports(store: TableStore, *names: str) -> list[DataFrame]:
+    """Publish the named reports as views over the stored fact and dimensions."""
+    tables = {
         "fact": store.qualified("facts", "job_postings_fact"),
         "roles": store.qualified("dimensions", "dim_role"),
         "locations": store.qualified("dimensions", "dim_location"),
     }
-    by_role = store.publish_view("marts", "average_salary_by_role", SALARY_BY_ROLE_VIEW.format(**names))
-    by_loc = store.publish_view("marts", "average_salary_by_location", SALARY_BY_LOCATION_VIEW.format(**names))
-
-    counts = [(f"{v.schema}.{v.name}", v.data.count()) for v in written]
-    counts += [("marts.average_salary_by_role", by_role.count()), ("marts.average_salary_by_location", by_loc.count())]
-    return spark.createDataFrame(counts, "object string, row_count bigint")
+    return [store.publish_view("marts", name, REPORTS[name].format(**tables)) for name in names]
 
 
 def refresh_counts_sql(fact_ctes: str) -> str:

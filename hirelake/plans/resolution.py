@@ -1,11 +1,8 @@
 """Entity resolution over the snapshot: re-posted adverts and company spelling variants.
 
-Neither step forms candidate pairs. Near-duplicate adverts share a blocking key (company
-and title, normalized) and at least one MinHash band of their description's word
-shingles; clusters are the connected components of "shares a band key", found by label
-propagation: each round every band key takes the smallest advert id it holds and every
-advert the smallest label of its keys. Each round is two grouped aggregations, so a hot
-key (boilerplate text, one agency) costs partial aggregates, not a quadratic pair list.
+MinHash bands bring adverts of one company together, the shared part of their descriptions
+decides, and clusters are the connected components of the links. A hot key (boilerplate
+text, one agency) costs one comparison for each advert, not one for each pair.
 """
 
 from __future__ import annotations
@@ -14,68 +11,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalized_name
+from hirelake.operators.components import connected_components
+from hirelake.operators.dedup import first_per_key
 from hirelake.session import materialize
 
 # Legal-form words dropped when comparing company names.
 LEGAL_SUFFIXES = ("ltd", "limited", "plc", "inc", "llc", "llp", "gmbh", "ag", "sa", "sas", "bv", "co", "corp", "company")
 
 
-def description_bands(adverts: DataFrame, n_hashes: int = 32, rows_per_band: int = 4, shingle: int = 3) -> DataFrame:
-    """(id, band_key) per advert: MinHash bands of word shingles, prefixed by the blocking key.
+SHINGLE = 5
+SIMILARITY = 0.8
+BANDS = 16
+ROWS = 4  # two descriptions at the threshold miss each other in all bands once in 4,600 pairs
 
-    With 8 bands of 4 rows, pairs with Jaccard similarity 0.8 share a band with
-    probability about 0.97, pairs at 0.3 about 0.06.
-    """
-    words = F.filter(F.split(F.lower(F.coalesce("description", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
-    shingles = F.expr(
-        f"transform(sequence(0, greatest(size(_w) - {shingle}, 0)), i -> array_join(slice(_w, i + 1, {shingle}), ' '))"
-    )
-    minhash = F.expr(f"transform(sequence(1, {n_hashes}), s -> array_min(transform(_sh, x -> xxhash64(x, s))))")
-    bands = F.expr(
-        f"transform(sequence(0, {n_hashes // rows_per_band - 1}), b -> "
-        f"concat_ws(':', cast(b AS string), cast(xxhash64(slice(_mh, b * {rows_per_band} + 1, {rows_per_band})) AS string)))"
-    )
-    block = F.concat_ws("|", normalized_name("company_name"), normalized_name("title"))
+
+def _shingles(adverts: DataFrame) -> DataFrame:
+    """(id, company, shingles) of adverts with a company and a description: distinct hashes of five-word runs."""
+    words = F.filter(F.split(F.lower(F.col("description")), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+    runs = F.expr(f"transform(sequence(0, greatest(size(_w) - {SHINGLE}, 0)), i -> xxhash64(slice(_w, i + 1, {SHINGLE})))")
     return (
         adverts.where(F.col("description").isNotNull() & F.col("company_name").isNotNull())
-        .select("id", block.alias("_block"), words.alias("_w"))
+        .select("id", normalized_name("company_name").alias("company"), words.alias("_w"))
         .where(F.size("_w") > 0)
-        .withColumn("_sh", shingles)
-        .withColumn("_mh", minhash)
-        .select("id", F.explode(bands).alias("_band"), "_block")
-        .select("id", F.concat_ws("#", "_block", "_band").alias("band_key"))
-        .distinct()
+        .select("id", "company", F.array_distinct(runs).alias("shingles"))
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """(id, label): the smallest id reachable through shared keys of ``edges`` (id, band_key)."""
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("band_key").agg(F.min("label").alias("_key_label"))
-        new = (
-            edges.join(key_min, "band_key")
-            .groupBy("id")
-            .agg(F.min("_key_label").alias("label"))
-        )
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    return labels
-
-
 def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
-    """Clusters of distinct ids re-posting one advert: (cluster_id, id, n_ids, company_name, title)."""
-    adverts = raw.select("id", "company_name", "title", "description").dropDuplicates(["id"])
-    bands = description_bands(adverts)
-    # Only keys held by two or more ids can join adverts; singletons never enter the rounds.
-    shared = bands.groupBy("band_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("band_key")
-    labels = connected_labels(materialize(bands.join(shared, "band_key", "left_semi")))
-    sized = labels.withColumn("n_ids", F.count(F.lit(1)).over(Window.partitionBy("label"))).where(F.col("n_ids") >= 2)
-    return sized.join(adverts, "id").select(
-        F.col("label").alias("cluster_id"), "id", F.col("n_ids").cast("bigint").alias("n_ids"), "company_name", "title"
+    """Clusters of distinct ids re-posting one advert: (cluster_id, id, n_ids, company_name, title).
+
+    Two adverts of one company are linked if their descriptions share at least 0.8 of their
+    five-word shingles; a cluster is everything reachable by links. Of an id stored more than
+    once, the latest load counts.
+    """
+    order = [F.col("load_date").desc_nulls_last()] if "load_date" in raw.columns else []
+    order += [F.col(c).asc_nulls_last() for c in ("title", "company_name", "description")]
+    adverts = first_per_key(raw, ["id"], order).select("id", "company_name", "title", "description")
+    cut = materialize(_shingles(adverts))
+    least = F.expr(f"transform(sequence(1, {BANDS * ROWS}), s -> array_min(transform(shingles, x -> xxhash64(x, s))))")
+    bands = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(company, b, slice(_least, b * {ROWS} + 1, {ROWS})))")
+    keyed = cut.select("id", "company", least.alias("_least")).select("id", F.explode(bands).alias("band"))
+
+    # Each advert is compared with the smallest id of each of its bands.
+    lead = keyed.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("_last")).where("lead <> _last").drop("_last")
+    pairs = keyed.join(lead, "band").where("id <> lead").select("id", "lead").distinct()
+    side = cut.select(F.col("id").alias("lead"), F.col("shingles").alias("_other"))
+    shared = F.size(F.array_intersect("shingles", "_other"))
+    alike = shared >= SIMILARITY * (F.size("shingles") + F.size("_other") - shared)
+    links = pairs.join(cut, "id").join(side, "lead").where(alike).select("id", "lead")
+
+    groups = materialize(connected_components(links))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))
+    return groups.join(sizes, "component").join(adverts, "id").select(
+        F.col("component").alias("cluster_id"), "id", "n_ids", "company_name", "title"
     )
 
 

@@ -8,9 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions at or under this many rows are broadcast to the join; larger ones are
-# shuffled. Dimension rows are narrow (a key and one to three short strings).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimensions at or under this size are broadcast to the join; larger ones are shuffled.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,9 +40,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is at most ``max_rows``; otherwise leave it to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its rows measure at most ``max_bytes``; otherwise leave the join to Spark.
 
-    ``df`` should be materialized or stored, so the count is cheap and not recomputed.
+    ``df`` should be materialized or stored, so that measuring doesn't compute it again.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = sum(text, F.lit(16 * len(df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df

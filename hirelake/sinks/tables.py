@@ -87,7 +87,11 @@ class TableStore:
         """Point the catalog table at ``version``; return the stored rows."""
         self.ensure_schema(version.schema)
         table = self.qualified(version.schema, version.name)
-        if self.exists(version.schema, version.name):
+        known = self.exists(version.schema, version.name)
+        if known and self.table(version.schema, version.name).dtypes != version.data.dtypes:
+            self.spark.sql(f"DROP TABLE {table}")  # the entry only: versions lie in folders of their own
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version.path}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:

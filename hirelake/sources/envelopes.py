@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake.schemas import ENVELOPE, HIT_FIELDS
 
@@ -31,9 +32,15 @@ def job_fields(job: Column) -> list[Column]:
     ]
 
 
+def json_document(text: Column, schema: T.StructType) -> Column:
+    """The JSON document in ``text``; text that is blank or holds anything beside one document fails the job."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), FAILFAST)
+    return F.when(text.isNull(), None).when(F.size(found) == 1, found[0]).otherwise(F.raise_error(F.lit("text is not one JSON document")))
+
+
 def parse_envelopes(landed: DataFrame) -> DataFrame:
     """(path, landed_at, job_title_short, country, jobs) per landed file row."""
-    env = F.from_json(F.col("content"), ENVELOPE, FAILFAST)
+    env = json_document(F.col("content"), ENVELOPE)
     return landed.select("path", "landed_at", env.alias("env")).select(
         "path", "landed_at", "env.job_title_short", "env.country", "env.jobs"
     )
