@@ -41,7 +41,7 @@ def _links_between_groups(documents: DataFrame, members: DataFrame, threshold: f
     """
     ids = members.select(F.col("rep").alias("_id")).distinct()
     cut = documents.join(ids, F.col("doc_id") == F.col("_id")).select(F.col("_id").alias("rep"), units(F.col("text")).alias("units"))
-    met = deal(members, ["bucket"], "rep", block=256, pack=1024).select("rep", "component", "unit", "side", "pack").join(materialize(cut), "rep")
+    met = deal(members, ["bucket"], "rep", block=1024, pack=1024).select("rep", "component", "unit", "side", "pack").join(materialize(cut), "rep")
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
         pack = pack.sort_values(["unit", "rep"], kind="stable")
@@ -100,7 +100,12 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> Data
     placed = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b").select("bucket")
+    # Many buckets hold the same documents; of these one is enough.
+    held = F.expr("bit_xor(xxhash64(rep))")
+    mixed = (
+        placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count(F.lit(1)).alias("_n"), held.alias("_held"))
+        .where("_a <> _b").groupBy("_n", "_held").agg(F.min("bucket").alias("bucket")).select("bucket")
+    )
     undecided = materialize(placed.join(mixed, "bucket", "left_semi"))
     groups = connected_components(links.unionByName(_links_between_groups(texts, undecided, threshold)))
 
