@@ -105,7 +105,8 @@ def plan_mixture(documents: DataFrame, share: float = 1.5, cap: float = 2.0, see
         (F.greatest("_start", offset) - offset).alias("_from"), (F.least(F.col("_start") + F.col("size"), offset + BLOCK) - offset).alias("_to"),
     )
     filled = _slots(targets, seed).withColumnsRenamed({"rank": "_r", "block": "_k"})
-    joined = pieces.join(filled, (F.col("rank") == F.col("_r")) & (F.col("block") == F.col("_k")), "left")
+    # A few rows unfold into all slots, which Spark doesn't foresee: without the hint it would broadcast them.
+    joined = pieces.join(filled.hint("merge"), (F.col("rank") == F.col("_r")) & (F.col("block") == F.col("_k")), "left")
     words = F.greatest(F.least("_to", F.coalesce("_take", F.lit(0))) - F.col("_from"), F.lit(0))
     return joined.select(
         "doc_id", "_tie", "size", "source_size", "target", "shard", "slot",
@@ -127,7 +128,8 @@ def _slots(targets: DataFrame, seed: int) -> DataFrame:
     plan = targets.select("rank", "source_size", want.alias("_want"), a_pass.alias("_blocks"), count.cast("long").alias("_slots"))
     plan = plan.withColumn("_first", F.sum("_slots").over(order) - F.col("_slots")).withColumn("_all", F.sum("_slots").over(Window.partitionBy()))
     chunks = plan.where("_slots > 0").withColumn("_chunk", F.explode(F.expr(f"sequence(0L, _slots - 1, {_CHUNK}L)")))
-    each = chunks.repartition("rank", "_chunk").withColumn("_i", F.explode(F.expr(f"sequence(_chunk, least(_chunk + {_CHUNK}, _slots) - 1)")))
+    parts = 1 + int((targets.agg(F.sum("target")).first()[0] or 0) // (BLOCK * _CHUNK * 8))
+    each = chunks.repartition(parts, "rank", "_chunk").withColumn("_i", F.explode(F.expr(f"sequence(_chunk, least(_chunk + {_CHUNK}, _slots) - 1)")))
     turn, at = F.floor(F.col("_i") / F.col("_blocks")), F.col("_i") % F.col("_blocks")
     whole = F.floor(F.col("source_size") / BLOCK)
     block = F.when(at < whole, permuted(at, F.greatest(whole, F.lit(1)), F.col("rank"), turn, F.lit(seed))).otherwise(at)
