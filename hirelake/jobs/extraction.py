@@ -16,7 +16,7 @@ from hirelake.jobs.landed import job_store
 from hirelake.plans import extraction, loading
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import run_dir
-from hirelake.sinks.envelopes import envelopes, land_envelopes
+from hirelake.sinks.envelopes import envelopes, land_envelopes, land_failed_pages
 from hirelake.sources.tables import read_api_responses, read_job_searches
 
 # Order that decides which hit of an id is kept when loading straight from captures.
@@ -58,11 +58,15 @@ def extraction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land(spark: SparkSession, responses: DataFrame, landing: str, scratch: str) -> DataFrame:
-    """Cut hits from captured pages, store them once as Parquet, land their envelopes; returns the hits."""
+    """Cut hits from captured pages, store them once as Parquet, land their envelopes; returns the hits.
+
+    Planned pages without a usable capture are reported in ``<landing>_failed_pages``.
+    """
     ex = extraction.extract(responses)
     ex.hits.write.parquet(scratch)
     hits = spark.read.schema(ex.hits.schema).parquet(scratch)
     land_envelopes(envelopes(hits, ex.searches), landing)
+    land_failed_pages(ex.searches, ex.failed, landing.rstrip("/") + "_failed_pages")
     return hits
 
 
@@ -78,8 +82,8 @@ def _full_load(spark, data_dir, profile, load_ts, warehouse, landing):
     hits = land(spark, responses, landing or f"{folder}/landing", f"{folder}/hits")
     if load_ts is None:
         load_ts = loading.newest_instant(responses, "fetched_at") or datetime(1970, 1, 1)
-    store, scratch = job_store(spark, f"full_{profile}", warehouse)
-    result = loading.load_snapshot(spark, hits, store, scratch, load_ts, profile=profile, order=CAPTURE_ORDER)
+    store, _ = job_store(spark, f"full_{profile}", warehouse)
+    result = loading.load_snapshot(spark, hits, store, None, load_ts, profile=profile, order=CAPTURE_ORDER)
     return store, result
 
 

@@ -155,8 +155,14 @@ def quarantine_bad_hits(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def posting_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Extend the ``history.job_postings`` table with the landed files' runs; returns the stored history."""
+    """Extend the ``history.job_postings`` table with the landed files' runs; returns the stored history.
+
+    What each run showed is kept in ``history.observations``, so a run that arrives late
+    still splits the validity intervals around it.
+    """
     store, _ = job_store(spark, "history", warehouse)
-    previous = store.table("history", "job_postings") if store.exists("history", "job_postings") else None
-    history = hit_plans.extend_history(previous, landed_hits(spark, data_dir))
-    return store.replace("history", "job_postings", history)
+    stored = store.table("history", "observations") if store.exists("history", "observations") else None
+    observed = store.write_version("history", "observations", hit_plans.history_observations(landed_hits(spark, data_dir), stored))
+    history = store.write_version("history", "job_postings", hit_plans.versions(observed.data))
+    store.swap_all([observed, history])
+    return history.data

@@ -130,8 +130,7 @@ def salary_by_role(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, lowest minimum and highest maximum salary per role over the city-joined fact."""
-    star = build_star(read_raw_snapshot(spark, data_dir))
-    return marts.salary_range_by_role(star.fact("city"), star.roles)
+    return marts.salary_range_by_role(_stg(spark, data_dir))
 
 
 def salary_by_location(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -141,8 +140,7 @@ def salary_by_location(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def salary_by_location_city_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average salary midpoint per role and region, each posting counted once."""
-    star = build_star(read_raw_snapshot(spark, data_dir))
-    return marts.salary_by_location(star.fact("city_region"), star.roles, star.locations)
+    return marts.salary_by_role_and_region(_stg(spark, data_dir))
 
 
 def remote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

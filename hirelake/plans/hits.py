@@ -120,10 +120,18 @@ def quarantine_reasons(hits: DataFrame) -> DataFrame:
 HISTORY_FIELDS = ["title", "salary_min", "salary_max"]
 
 
-def history_observations(hits: DataFrame) -> DataFrame:
-    """(id, observed_at, title, salary_min, salary_max): the first hit per id and landing time."""
-    kept = first_per_key(hits.where(F.col("id").isNotNull()), ["id", "landed_at"], ["path", "src_pos"])
-    return kept.select("id", F.col("landed_at").alias("observed_at"), *HISTORY_FIELDS)
+def history_observations(hits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The first hit per id and landing time: id, observed_at, path, src_pos and the tracked fields.
+
+    With ``stored`` observations the hits extend them: runs may be added in any order, and
+    adding one again changes nothing.
+    """
+    seen = hits.where(F.col("id").isNotNull()).select(
+        "id", F.col("landed_at").alias("observed_at"), "path", "src_pos", *HISTORY_FIELDS
+    )
+    if stored is not None:
+        seen = stored.unionByName(seen)
+    return first_per_key(seen, ["id", "observed_at"], ["path", "src_pos"])
 
 
 def versions(observations: DataFrame) -> DataFrame:
@@ -147,21 +155,6 @@ def versions(observations: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def extend_history(history: DataFrame | None, hits: DataFrame) -> DataFrame:
-    """History after adding the hits of new landing runs; re-adding a run changes nothing.
-
-    Each stored version is itself an observation at ``valid_from``, so versions of the
-    stored history and the new observations re-collapse into the same intervals that all
-    raw observations would give.
-    """
-    obs = history_observations(hits)
-    if history is not None:
-        old = history.select("id", F.col("valid_from").alias("observed_at"), *HISTORY_FIELDS, F.lit(0).alias("_src"))
-        new = obs.withColumn("_src", F.lit(1))
-        obs = first_per_key(old.unionByName(new), ["id", "observed_at"], ["_src"]).drop("_src")
-    return versions(obs)
-
-
 # Reference SQL (DuckDB) over a ``landed_files`` view.
 HITS_CTE = """hits AS (
     SELECT path, landed_at, e.job_title_short, e.country,

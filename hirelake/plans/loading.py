@@ -116,7 +116,7 @@ def load_snapshot(
     spark: SparkSession,
     hits: DataFrame,
     store: TableStore,
-    scratch: str,
+    scratch: str | None,
     load_ts: datetime,
     profile: str = "wide",
     order: Sequence[str | Column] = LANDED_ORDER,
@@ -128,12 +128,15 @@ def load_snapshot(
     Creates the schema and table if absent; checks the key before writing; writes the new
     version, checks that it holds one row per distinct id, and only then swaps it in. A
     failed load leaves the previous snapshot in place. With ``raise_on_failure=False`` a
-    failed load returns its audit (with ``stored_rows`` 0) instead of raising.
+    failed load returns its audit (with ``stored_rows`` 0) instead of raising. Hits that
+    are stored already need no ``scratch`` folder.
     """
     columns = PROFILES[profile]
     store.ensure_table(RAW_SCHEMA, RAW_TABLE, columns)
-    hits.write.parquet(scratch)
-    landed = spark.read.schema(hits.schema).parquet(scratch)
+    landed = hits
+    if scratch is not None:
+        hits.write.parquet(scratch)
+        landed = spark.read.schema(hits.schema).parquet(scratch)
     n_hits, n_ids, n_null = audit_counts(landed)
     try:
         if n_null:

@@ -16,58 +16,73 @@ from pyspark.sql import functions as F
 from hirelake.functions import dates, keywords, salary
 from hirelake.plans.facts import FACT_CITY_CTES, FACT_CITY_REGION_CTES
 from hirelake.plans.staging import STAGED_POSTINGS_CTE
-from hirelake.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 
 def _avg_salary(name: str = "average_salary"):
     return salary.round_half_away(F.avg("salary_avg_year")).alias(name)
 
 
-def salary_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def salary_by_role(fact: DataFrame, roles: DataFrame) -> DataFrame:
     """Average midpoint per role over the fact rows, best paid first; a NULL role is its own group."""
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
     return (
-        fact.join(r, "role_id", "left")
-        .groupBy(F.col("role").alias("roles"))
-        .agg(_avg_salary())
+        fact.groupBy("role_id").agg(_avg_salary())
+        .join(roles.select("role_id", "role"), "role_id", "left")
+        .select(F.col("role").alias("roles"), "average_salary")
         .orderBy(F.col("average_salary").desc_nulls_first(), F.col("roles").asc_nulls_last())
     )
 
 
-def salary_range_by_role(fact: DataFrame, roles: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``salary_by_role`` plus the lowest minimum and highest maximum advertised salary."""
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
+def salary_range_by_role(stg: DataFrame) -> DataFrame:
+    """``salary_by_role`` of the city-matched fact plus the lowest minimum and highest maximum salary.
+
+    Postings are summed up by role and location first. A city with several regions then
+    counts once for each, as in the fact, by weighting the sums instead of repeating postings.
+    """
+    cells = stg.groupBy("role", "city", "region").agg(
+        F.sum("salary_avg_year").alias("_sum"), F.count("salary_avg_year").alias("_n"),
+        F.min("minimum_salary").alias("_low"), F.max("maximum_salary").alias("_high"),
+    )
+    regions = stg.select("city", "region").distinct().groupBy("city").agg(F.count(F.lit(1)).alias("_regions"))
+    times = F.coalesce("_regions", F.lit(1))
+    average = F.try_divide(F.sum(F.col("_sum") * times), F.sum(F.col("_n") * times))
     return (
-        fact.join(r, "role_id", "left")
+        cells.join(regions, "city", "left")
         .groupBy(F.col("role").alias("roles"))
-        .agg(_avg_salary(), F.min("minimum_salary").alias("min_salary"), F.max("maximum_salary").alias("max_salary"))
+        .agg(salary.round_half_away(average).alias("average_salary"), F.min("_low").alias("min_salary"), F.max("_high").alias("max_salary"))
         .orderBy(F.col("average_salary").desc_nulls_first(), F.col("roles").asc_nulls_last())
     )
 
 
-def salary_by_location(
-    fact: DataFrame, roles: DataFrame, locations: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
+def _by_role_and_region(averages: DataFrame) -> DataFrame:
+    return averages.select("role", F.coalesce(F.col("region"), F.lit("n/a")).alias("region"), "average_salary_by_location").orderBy(
+        F.col("role").asc_nulls_last(),
+        F.col("average_salary_by_location").desc_nulls_first(),
+        F.col("region").asc_nulls_last(),
+    )
+
+
+def salary_by_location(fact: DataFrame, roles: DataFrame, locations: DataFrame) -> DataFrame:
     """Average midpoint per (role, region); rows without a location or role are dropped.
 
     A NULL region is labelled ``n/a`` after grouping. Order: role, then best-paid region.
     """
-    r = broadcast_if_small(roles.select("role_id", "role"), max_broadcast_bytes)
-    loc = broadcast_if_small(locations.select("location_id", "region"), max_broadcast_bytes)
-    return (
-        fact.join(loc, "location_id", "inner")
-        .join(r, "role_id", "inner")
+    average = F.try_divide(F.sum("_sum"), F.sum("_n"))
+    return _by_role_and_region(
+        fact.groupBy("role_id", "location_id")
+        .agg(F.sum("salary_avg_year").alias("_sum"), F.count("salary_avg_year").alias("_n"))
+        .join(locations.select("location_id", "region"), "location_id")
+        .join(roles.select("role_id", "role"), "role_id")
         .groupBy("role", "region")
-        .agg(_avg_salary("average_salary_by_location"))
-        .select("role", F.coalesce(F.col("region"), F.lit("n/a")).alias("region"), "average_salary_by_location")
-        .orderBy(
-            F.col("role").asc_nulls_last(),
-            F.col("average_salary_by_location").desc_nulls_first(),
-            F.col("region").asc_nulls_last(),
-        )
+        .agg(salary.round_half_away(average).alias("average_salary_by_location"))
     )
 
 
+def salary_by_role_and_region(stg: DataFrame) -> DataFrame:
+    """``salary_by_location`` with every posting counted once, in its own region."""
+    known = stg.where(F.col("role").isNotNull())
+    return _by_role_and_region(known.groupBy("role", "region").agg(_avg_salary("average_salary_by_location")))
+
+
 def remote_distribution(stg: DataFrame) -> DataFrame:
     """Postings per (role, city, region, work mode) and each mode's share of its location."""
     counts = stg.groupBy("role", "city", "region", keywords.work_mode("description").alias("work_mode")).agg(

@@ -16,14 +16,17 @@ from hirelake.plans import dimensions, facts, staging
 from hirelake.sinks.tables import CheckFailed, TableStore
 
 # Spark SQL bodies of the two published report views, over the stored fact and dimensions.
-SALARY_BY_ROLE_VIEW = """SELECT r.role AS roles, round(avg(f.salary_avg_year), 0) AS average_salary
-FROM {fact} f LEFT JOIN {roles} r ON f.role_id = r.role_id
-GROUP BY r.role
+SALARY_BY_ROLE_VIEW = """SELECT r.role AS roles, f.average_salary
+FROM (SELECT role_id, round(avg(salary_avg_year), 0) AS average_salary FROM {fact} GROUP BY role_id) f
+LEFT JOIN {roles} r ON f.role_id = r.role_id
 ORDER BY average_salary DESC NULLS FIRST, roles ASC NULLS LAST"""
 
 SALARY_BY_LOCATION_VIEW = """SELECT role, coalesce(region, 'n/a') AS region, average_salary_by_location FROM (
-    SELECT r.role, l.region, round(avg(f.salary_avg_year), 0) AS average_salary_by_location
-    FROM {fact} f
+    SELECT r.role, l.region, round(try_divide(sum(f.total), sum(f.n)), 0) AS average_salary_by_location
+    FROM (
+        SELECT role_id, location_id, sum(salary_avg_year) AS total, count(salary_avg_year) AS n
+        FROM {fact} GROUP BY role_id, location_id
+    ) f
     JOIN {locations} l ON f.location_id = l.location_id
     JOIN {roles} r ON f.role_id = r.role_id
     GROUP BY r.role, l.region

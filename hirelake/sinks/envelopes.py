@@ -46,6 +46,26 @@ def envelopes(hits: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def land_failed_pages(searches: DataFrame, failed: DataFrame, folder: str) -> None:
+    """Report the planned pages without a usable capture: a row per search, its ``failed_pages`` empty if all came.
+
+    Reports are stored by run; landing a run again replaces its report.
+    """
+    pages = failed.groupBy("run_id", F.col("country").alias("search_country"), F.col("job_title").alias("search_title")).agg(
+        F.array_sort(F.collect_list(F.struct("page", "last_status"))).alias("failed_pages")
+    )
+    none = F.array().cast("array<struct<page:int,last_status:int>>")
+    report = searches.select(*ENVELOPE_PARTITIONS).join(pages, ENVELOPE_PARTITIONS, "left")
+    (
+        report.withColumn("failed_pages", F.coalesce("failed_pages", none))
+        .repartition("run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(folder)
+    )
+
+
 def land_envelopes(envelope_rows: DataFrame, folder: str) -> None:
     """Write envelopes under ``folder``, replacing only the run/search partitions written."""
     (

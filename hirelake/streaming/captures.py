@@ -99,16 +99,11 @@ def _process_batch(spark: SparkSession, paths: CaptureStreamPaths, count_weeks:
         _overwrite_partitions(marked, paths.hits, HIT_PARTITIONS)
         land_envelopes(envelopes(hits, ex.searches), paths.landing)
         if count_weeks:
-            labels = [
-                (r["country"], r["job_title_short"])
-                for r in touched.select(*search_labels(touched)).select("country", "job_title_short").distinct().collect()
-            ]
-            cond = None
-            for country, label in labels:
-                c = (F.col("country") == F.lit(country)) & (F.col("job_title_short") == F.lit(label))
-                cond = c if cond is None else cond | c
-            affected = read_stream_hits(spark, paths, hits.schema).where(cond)
-            _overwrite_partitions(weekly_id_counts(affected), paths.counts, COUNT_PARTITIONS)
+            labels = touched.select(*search_labels(touched)).select(*COUNT_PARTITIONS).distinct()
+            affected = read_stream_hits(spark, paths, hits.schema).join(labels, COUNT_PARTITIONS, "left_semi")
+            # A week-less row for each label, so that counts of a label without hits left are replaced too.
+            counts = weekly_id_counts(affected).unionByName(labels, allowMissingColumns=True)
+            _overwrite_partitions(counts, paths.counts, COUNT_PARTITIONS)
 
     return run
 
@@ -124,7 +119,8 @@ def read_stream_hits(spark: SparkSession, paths: CaptureStreamPaths, schema=None
 def read_stream_counts(spark: SparkSession, paths: CaptureStreamPaths) -> DataFrame:
     """Current distinct-id counts per (country, label, week)."""
     schema = "week_start date, n_ids bigint, country string, job_title_short string"
-    return spark.read.schema(schema).parquet(paths.counts).select("country", "job_title_short", "week_start", "n_ids")
+    counts = spark.read.schema(schema).parquet(paths.counts).where(F.col("week_start").isNotNull())
+    return counts.select("country", "job_title_short", "week_start", "n_ids")
 
 
 def start_capture_stream(

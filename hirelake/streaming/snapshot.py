@@ -1,11 +1,10 @@
 """Streaming snapshot upsert: merge each arriving landed file's adverts into the snapshot.
 
-The stream keeps one winning hit per id (the first by file path, then position) in a
-winners table bucketed by a hash of the id. Each micro-batch picks its own winners,
-merges them with the stored winners of the buckets it touches (the smaller path wins,
-whatever the arrival order) and overwrites only those buckets. Merging is idempotent, so
-a replayed batch after a restart changes nothing. The snapshot is then the stored raw
-rows whose ids have no winner, plus one row per winner.
+Each micro-batch stores one winning hit per id (the first by file path, then position) in a
+folder of its own. A batch never touches what earlier ones stored, and one replayed after a
+restart writes its folder again. The winner of an id over all batches (the smallest path,
+whatever the arrival order) is chosen on reading. The snapshot is then the stored raw rows
+whose ids have no winner, plus one row per winner.
 """
 
 from __future__ import annotations
@@ -52,36 +51,13 @@ class SnapshotStreamPaths:
         return f"{self.root}/winners"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-def _process_batch(spark: SparkSession, paths: SnapshotStreamPaths, buckets: int):
+def _process_batch(paths: SnapshotStreamPaths):
     def run(batch: DataFrame, batch_id: int) -> None:
         hits = explode_hits(parse_envelopes(batch)).select(*WINNER_COLUMNS)
         if hits.where(F.col("id").isNull()).limit(1).count():
             raise KeyCheckFailed(f"batch {batch_id} has hits with a NULL id; nothing merged")
-        fresh = first_per_key(hits, ["id"], ["path", "src_pos"]).withColumn("bucket", _bucket(buckets))
-        fresh = fresh.checkpoint(eager=True)
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        schema = fresh.schema
-        try:
-            stored = spark.read.schema(schema).parquet(paths.winners).where(F.col("bucket").isin(touched))
-            merged = first_per_key(stored.unionByName(fresh), ["id"], ["path", "src_pos"])
-        except Exception as e:  # the winners table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            merged = fresh
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(paths.winners)
-        )
+        winners = first_per_key(hits, ["id"], ["path", "src_pos"])
+        winners.write.mode("overwrite").parquet(f"{paths.winners}/batch_id={batch_id}")
 
     return run
 
@@ -92,7 +68,6 @@ def start_snapshot_stream(
     paths: SnapshotStreamPaths,
     source_schema: T.StructType,
     glob: str = "*.parquet",
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -102,7 +77,7 @@ def start_snapshot_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.parquet(source_dir)
-        .writeStream.foreachBatch(_process_batch(spark, paths, buckets))
+        .writeStream.foreachBatch(_process_batch(paths))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -111,5 +86,5 @@ def start_snapshot_stream(
 
 def current_snapshot(spark: SparkSession, raw: DataFrame, paths: SnapshotStreamPaths, load_ts: datetime) -> DataFrame:
     """Stored raw rows without a winner, plus one snapshot row per winning hit."""
-    winners = spark.read.parquet(paths.winners).drop("bucket")
+    winners = spark.read.parquet(paths.winners).drop("batch_id")
     return upsert_rows(raw, snapshot_rows(winners, load_ts))

@@ -124,7 +124,8 @@ def test_reports_in_both_location_modes(raw):
         ("data engineer", "", 80000.0),
         ("data engineer", "UK", 80000.0),
     ]
-    assert [tuple(r) for r in marts.salary_by_location(city_region, star.roles, star.locations).collect()] == [
+    once = [tuple(r) for r in marts.salary_by_role_and_region(star.stg).collect()]
+    assert once == [tuple(r) for r in marts.salary_by_location(city_region, star.roles, star.locations).collect()] == [
         ("data analyst", "London", None),
         ("data analyst", "", 50000.0),
         ("data analyst", "West Yorkshire", 35001.0),
@@ -132,7 +133,9 @@ def test_reports_in_both_location_modes(raw):
         ("data engineer", "UK", 80000.0),
         ("data engineer", "n/a", 60000.0),
     ]
-    rng = {r["roles"]: (r["min_salary"], r["max_salary"]) for r in marts.salary_range_by_role(city, star.roles).collect()}
+    rng = {r["roles"]: (r["min_salary"], r["max_salary"]) for r in marts.salary_range_by_role(star.stg).collect()}
+    ranged = marts.salary_range_by_role(star.stg).select("roles", "average_salary").collect()
+    assert ranged == marts.salary_by_role(city, star.roles).collect()
     assert rng == {"data analyst": (30000.0, 50000.0), "data engineer": (60000.0, 90000.0)}
     companies = dimensions.dim_company(star.stg)
     assert sorted(tuple(r) for r in companies.collect()) == [("C1", "Acme"), ("C2", "Birch"), ("C3", "Cedar")]
