@@ -17,6 +17,7 @@ from hirelake.plans import extraction, loading
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import run_dir
 from hirelake.sinks.envelopes import envelopes, land_envelopes, land_failed_pages
+from hirelake.sources.envelopes import read_landed_searches
 from hirelake.sources.tables import read_api_responses, read_job_searches
 
 # Order that decides which hit of an id is kept when loading straight from captures.
@@ -76,6 +77,26 @@ def land_search_results(spark: SparkSession, data_dir: str, landing: str | None
     return land(spark, read_api_responses(spark, data_dir), landing or f"{folder}/landing", f"{folder}/hits")
 
 
+def _fingerprint(rows: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes: equal for equal rows in any order."""
+    cells = [x for c in rows.columns for x in (F.col(c), F.col(c).isNull())]
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells).cast("decimal(20,0)"))).first())
+
+
+def envelope_roundtrip(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """Land every captured search, read the landing folder back and return the hits found there.
+
+    Fails if they differ from the hits that were landed.
+    """
+    folder = run_dir(spark, "roundtrip")
+    landing = landing or f"{folder}/landing"
+    hits = land(spark, read_api_responses(spark, data_dir), landing, f"{folder}/hits")
+    found = read_landed_searches(spark, landing)
+    if _fingerprint(found) != _fingerprint(hits.select(*found.columns)):
+        raise RuntimeError(f"the hits read back from {landing} differ from those landed")
+    return found
+
+
 def _full_load(spark, data_dir, profile, load_ts, warehouse, landing):
     folder = run_dir(spark, f"full_{profile}")
     responses = read_api_responses(spark, data_dir)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import approximate, dimensions, facts, marts, prediction, quality, resolution, staging
+from hirelake.plans import approximate, dimensions, facts, marts, prediction, quality, resolution, staging, terms
 from hirelake.plans.refresh import publish_reports, refresh_star
 from hirelake.session import materialize
 from hirelake.sinks.tables import TableStore
@@ -254,3 +254,8 @@ def near_duplicate_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company spelling with the canonical company it resolves to."""
     return resolution.company_name_clusters(read_raw_snapshot(spark, data_dir))
+
+
+def distinctive_terms_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words that set each role's adverts apart most."""
+    return terms.distinctive_terms(_stg(spark, data_dir))

@@ -22,7 +22,7 @@ from hirelake.operators.paging import (
     planned_page_count,
     planned_pages,
 )
-from hirelake.schemas import LANDED_HIT_COLUMNS, PAGE
+from hirelake.schemas import HIT_FIELDS, LANDED_HIT_COLUMNS, PAGE
 from hirelake.sources.envelopes import job_fields, json_document
 
 
@@ -283,6 +283,7 @@ hits AS (
 )"""
 
 LAND_SEARCH_RESULTS_SQL = f"{EXTRACTION_CTES}\nSELECT * FROM hits"
+ENVELOPE_ROUNDTRIP_SQL = f"{EXTRACTION_CTES}\nSELECT run_id, src_file, job_title_short, country, src_pos, {', '.join(HIT_FIELDS)} FROM hits"
 PAGE_PLAN_SQL = f"{EXTRACTION_CTES}\nSELECT * FROM plan"
 FAILED_PAGES_SQL = f"{EXTRACTION_CTES}\nSELECT run_id, country, job_title, page, CAST(last_status AS INTEGER) AS last_status FROM failed"
 DECODE_RESPONSES_SQL = f"""{EXTRACTION_CTES}

@@ -9,6 +9,8 @@ reports are stored views over the stored fact and dimensions, computed on read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ LAYERS = [
     ("dimensions", "dim_date"),
     ("facts", "job_postings_fact"),
 ]
+LAYER_ORDER = ("staging", "dimensions", "facts", "marts")
 
 
 def _unique_key(columns: list[str]):
@@ -53,26 +56,45 @@ def _unique_key(columns: list[str]):
 
 def refresh_star(spark: SparkSession, raw: DataFrame, store: TableStore, location_match: str = "city") -> DataFrame:
     """Write staging, dimensions and fact, publish the two reports; one (object, row_count) row each."""
+    return rebuild_star(spark, raw, store, "staging", location_match).drop("rebuilt")
+
+
+def rebuild_star(
+    spark: SparkSession, raw: DataFrame, store: TableStore, start: str = "dimensions", location_match: str = "city"
+) -> DataFrame:
+    """Rebuild layer ``start`` (staging, dimensions, facts or marts) and all later ones.
+
+    Earlier layers are read as stored and left alone; only staging reads ``raw``. Returns
+    (object, rebuilt, row_count) of all tables and reports. An unknown layer or a missing
+    earlier table fails before anything is written.
+    """
+    if start not in LAYER_ORDER:
+        raise ValueError(f"start is {start!r}; layers are {', '.join(LAYER_ORDER)}")
+    kept = LAYER_ORDER[: LAYER_ORDER.index(start)]
+    missing = [f"{schema}.{name}" for schema, name in LAYERS if schema in kept and not store.exists(schema, name)]
+    if missing:
+        raise ValueError(f"cannot start at {start}: {', '.join(missing)} not stored")
     written = []
-    stg_v = store.write_version("staging", "stg_postings", staging.stage_postings(raw))
-    written.append(stg_v)
-    stg = stg_v.data
-    roles_v = store.write_version("dimensions", "dim_role", dimensions.dim_role(stg), _unique_key(["role"]))
-    loc_v = store.write_version("dimensions", "dim_location", dimensions.dim_location(stg))
-    days_v = store.write_version("dimensions", "dim_date", dimensions.dim_date(stg), _unique_key(["date_day"]))
-    written += [roles_v, loc_v, days_v]
-    fact = facts.fact_postings(stg, roles_v.data, loc_v.data, days_v.data, location_match)
-    fact_v = store.write_version("facts", "job_postings_fact", fact)
-    written.append(fact_v)
+
+    def model(schema: str, name: str, build: Callable[[], DataFrame], key: list[str] | None = None) -> DataFrame:
+        if schema in kept:
+            return store.table(schema, name)
+        written.append(store.write_version(schema, name, build(), _unique_key(key) if key else None))
+        return written[-1].data
+
+    stg = model("staging", "stg_postings", lambda: staging.stage_postings(raw))
+    roles = model("dimensions", "dim_role", lambda: dimensions.dim_role(stg), ["role"])
+    locations = model("dimensions", "dim_location", lambda: dimensions.dim_location(stg))
+    days = model("dimensions", "dim_date", lambda: dimensions.dim_date(stg), ["date_day"])
+    fact = model("facts", "job_postings_fact", lambda: facts.fact_postings(stg, roles, locations, days, location_match))
 
     # The reports run on the new versions first, so one that fails leaves every stored table as it was.
-    new = {"fact": fact_v.data, "roles": roles_v.data, "locations": loc_v.data}
-    counts = [(f"{v.schema}.{v.name}", v.data.count()) for v in written]
-    counts += [(f"marts.{name}", spark.sql(sql, **new).count()) for name, sql in REPORTS.items()]
+    counts = [(f"{s}.{n}", s not in kept, df.count()) for (s, n), df in zip(LAYERS, (stg, roles, locations, days, fact), strict=True)]
+    counts += [(f"marts.{name}", True, spark.sql(sql, fact=fact, roles=roles, locations=locations).count()) for name, sql in REPORTS.items()]
 
     store.swap_all(written)
     publish_reports(store, *REPORTS)
-    return spark.createDataFrame(counts, "object string, row_count bigint")
+    return spark.createDataFrame(counts, "object string, rebuilt boolean, row_count bigint")
 
 
 REPORTS = {"average_salary_by_role": SALARY_BY_ROLE_VIEW, "average_salary_by_location": SALARY_BY_LOCATION_VIEW}

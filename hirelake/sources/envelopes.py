@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelake.functions import text
 from hirelake.schemas import ENVELOPE, HIT_FIELDS
 
 FAILFAST = {"mode": "FAILFAST"}
@@ -32,10 +33,10 @@ def job_fields(job: Column) -> list[Column]:
     ]
 
 
-def json_document(text: Column, schema: T.StructType) -> Column:
-    """The JSON document in ``text``; text that is blank or holds anything beside one document fails the job."""
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), FAILFAST)
-    return F.when(text.isNull(), None).when(F.size(found) == 1, found[0]).otherwise(F.raise_error(F.lit("text is not one JSON document")))
+def json_document(document: Column, schema: T.StructType) -> Column:
+    """The JSON document in ``document``; text that is blank or holds anything beside one document fails the job."""
+    found = F.from_json(F.concat(F.lit("["), document, F.lit("]")), T.ArrayType(schema), FAILFAST)
+    return F.when(document.isNull(), None).when(F.size(found) == 1, found[0]).otherwise(F.raise_error(F.lit("text is not one JSON document")))
 
 
 def parse_envelopes(landed: DataFrame) -> DataFrame:
@@ -66,6 +67,20 @@ def read_envelope_files(spark: SparkSession, folder: str, recursive: bool = True
     )
 
 
+def read_landed_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the envelopes that ``land_envelopes`` wrote under ``folder``.
+
+    The run and the search, and with it the envelope's file name, come from the folders a file lies in.
+    """
+    place = "run_id bigint, search_country string, search_title string"
+    schema = T.StructType(ENVELOPE.fields + T.StructType.fromDDL(place).fields)
+    found = spark.read.schema(schema).options(**FAILFAST).json(folder)
+    country, title = (F.coalesce(c, F.lit("")) for c in ("search_country", "search_title"))
+    name = text.envelope_file_name(text.rstrip_whitespace(title), text.strip_whitespace(country))
+    hits = found.select("run_id", name.alias("src_file"), "job_title_short", "country", F.posexplode("jobs").alias("src_pos", "job"))
+    return hits.select("run_id", "src_file", "job_title_short", "country", "src_pos", *job_fields(F.col("job")))
+
+
 def explode_hits(envelopes: DataFrame) -> DataFrame:
     """One row per job element: path, src_pos (0-based), label, country, landed_at and hit fields.
 

@@ -6,12 +6,17 @@ import pytest
 
 from compare import assert_same
 from conftest import duck_for, sf_dir
-from hirelake.jobs import extraction, landed, star, streams
-from hirelake.plans import dimensions, facts, hits, loading, marts, quality, refresh, staging
+from hirelake.jobs import archive, extraction, landed, star, streams
+from hirelake.plans import archive as archive_sql
+from hirelake.plans import dimensions, facts, hits, loading, marts, quality, refresh, staging, terms
 from hirelake.plans import extraction as extraction_sql
 from hirelake.streaming import captures
 
 CASES = {
+    "vacancy_survival_by_role": (archive.vacancy_survival_by_role, archive_sql.VACANCY_SURVIVAL_SQL),
+    "merge_snapshot_loads": (archive.merge_snapshot_loads, archive_sql.MERGE_SNAPSHOT_LOADS_SQL),
+    "distinctive_terms_by_role": (star.distinctive_terms_by_role, terms.DISTINCTIVE_TERMS_SQL),
+    "envelope_roundtrip": (extraction.envelope_roundtrip, extraction_sql.ENVELOPE_ROUNDTRIP_SQL),
     "stage_postings": (star.stage_postings, staging.STAGED_POSTINGS_SQL),
     "stg_date_parts": (star.stg_date_parts, staging.DATE_PARTS_SQL),
     "stg_salary_flags": (star.stg_salary_flags, staging.SALARY_FLAGS_SQL),
