@@ -8,15 +8,12 @@ classes of different groups compared with each other, so no link between groups
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm import dealing
 from hirelake.llm.dart_minhash import signed, units
-from hirelake.llm.dealing import deal
 from hirelake.operators.components import connected_components
+from hirelake.operators.overlap import links_between_groups
 from hirelake.session import materialize
 
 SIMILARITY = 0.8
@@ -35,48 +32,10 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, threshold: float = SIM
 
 
 def _links_between_groups(documents: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """(a, b) that join groups of ``members`` (bucket, rep, component) holding similar documents of one bucket.
-
-    Documents are compared inside tasks, block by block, and only links that join groups leave them.
-    """
+    """(a, b) that join groups of ``members`` (bucket, rep, component) holding similar documents of one bucket."""
     ids = members.select(F.col("rep").alias("_id")).distinct()
     cut = documents.join(ids, F.col("doc_id") == F.col("_id")).select(F.col("_id").alias("rep"), units(F.col("text")).alias("units"))
-    met = deal(members, ["bucket"], "rep", block=1024, pack=1024).select("rep", "component", "unit", "side", "pack").join(materialize(cut), "rep")
-
-    def compare(pack: pd.DataFrame) -> pd.DataFrame:
-        pack = pack.sort_values(["unit", "rep"], kind="stable")
-        rep, component, side, sets = (pack[c].to_numpy() for c in ("rep", "component", "side", "units"))
-        out = []
-        for a, b in dealing.units(pack["unit"].to_numpy()):
-            shared = shared_units(sets[a:b])
-            size = np.array([len(x) for x in sets[a:b]])
-            linked = shared >= threshold * (size[:, None] + size[None, :] - shared)
-            linked &= component[a:b, None] != component[None, a:b]
-            pairs = np.stack(np.nonzero(np.triu(linked)))
-            low = dealing.local_groups(pairs, b - a)
-            out += [(x, y) for x, y in zip(rep[a:b], rep[a:b][low], strict=True) if x != y]
-        return pd.DataFrame(out, columns=["a", "b"])
-
-    kind = members.schema["rep"].dataType.simpleString()
-    return met.groupBy("pack").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
-
-
-def shared_units(sets: np.ndarray) -> np.ndarray:
-    """Number of common values of each two of the given arrays, each without repeats."""
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    _, value, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = count[value] > 1
-    column = np.cumsum(count > 1) - 1
-    owner, value = owner[common], column[value[common]]
-    order = np.argsort(value, kind="stable")
-    owner, value = owner[order], value[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(value[-1]) + 1 if len(value) else 0, 4096):
-        a, b = np.searchsorted(value, [first, first + 4096])
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[owner[a:b], value[a:b] - first] = 1
-        total += held @ held.T
-    return total
+    return links_between_groups(members, materialize(cut), threshold)
 
 
 def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.dealing import deal, local_groups, units
 from hirelake.operators.components import connected_components
+from hirelake.operators.dealing import deal, local_groups, units
 from hirelake.session import materialize
 
 

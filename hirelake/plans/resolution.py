@@ -1,8 +1,9 @@
 """Entity resolution over the snapshot: re-posted adverts and company spelling variants.
 
 MinHash bands bring adverts of one company together, the shared part of their descriptions
-decides, and clusters are the connected components of the links. A hot key (boilerplate
-text, one agency) costs one comparison for each advert, not one for each pair.
+decides, and clusters are the connected components of the links. One comparison for each
+advert of a band joins large clusters. Only bands that then still hold several clusters
+(boilerplate text of one agency) are compared in full, so that no link between them is lost.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import normalized_name
 from hirelake.operators.components import connected_components
 from hirelake.operators.dedup import first_per_key
+from hirelake.operators.overlap import links_between_groups, undecided
 from hirelake.session import materialize
 
 # Legal-form words dropped when comparing company names.
@@ -50,17 +52,25 @@ def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     cut = materialize(_shingles(adverts))
     least = F.expr(f"transform(sequence(1, {BANDS * ROWS}), s -> array_min(transform(shingles, x -> xxhash64(x, s))))")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(company, b, slice(_least, b * {ROWS} + 1, {ROWS})))")
-    keyed = cut.select("id", "company", least.alias("_least")).select("id", F.explode(bands).alias("band"))
+    keyed = materialize(cut.select("id", "company", least.alias("_least")).select("id", F.explode(bands).alias("band")))
 
     # Each advert is compared with the smallest id of each of its bands.
     lead = keyed.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("_last")).where("lead <> _last").drop("_last")
-    pairs = keyed.join(lead, "band").where("id <> lead").select("id", "lead").distinct()
+    members = materialize(keyed.join(lead, "band"))
+    pairs = members.where("id <> lead").select("id", "lead").distinct()
     side = cut.select(F.col("id").alias("lead"), F.col("shingles").alias("_other"))
     shared = F.size(F.array_intersect("shingles", "_other"))
     alike = shared >= SIMILARITY * (F.size("shingles") + F.size("_other") - shared)
-    links = pairs.join(cut, "id").join(side, "lead").where(alike).select("id", "lead")
+    links = materialize(pairs.join(cut, "id").join(side, "lead").where(alike).select("id", "lead"))
 
-    groups = materialize(connected_components(links))
+    # Adverts of different clusters that share a band are compared with each other.
+    groups = connected_components(links).withColumnRenamed("id", "rep")
+    placed = members.withColumnsRenamed({"band": "bucket", "id": "rep"}).join(groups, "rep", "left").select(
+        "bucket", "rep", F.coalesce("component", "rep").alias("component")
+    )
+    sets = cut.select(F.col("id").alias("rep"), F.col("shingles").alias("units"))
+    more = links_between_groups(materialize(undecided(placed)), sets, SIMILARITY)
+    groups = materialize(connected_components(links.unionByName(more.toDF("id", "lead"))))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))
     return groups.join(sizes, "component").join(adverts, "id").select(
         F.col("component").alias("cluster_id"), "id", "n_ids", "company_name", "title"

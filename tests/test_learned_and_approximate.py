@@ -82,6 +82,19 @@ def test_near_duplicates_found_and_singletons_left_out(spark):
     assert got == [("1", "1", 2), ("1", "2", 2)]
 
 
+def test_near_duplicates_found_behind_shared_boilerplate(spark):
+    # Made-up adverts: three of each company share most of their text, and only the last two are re-posts.
+    rows = []
+    for c in range(60):
+        common = [f"c{c}w{i}" for i in range(304)]
+        own = [[f"c{c}{kind}{i}" for i in range(44)] for kind in "xy"]
+        own.append([f"c{c}new{i}" if i % 6 == 2 and i < 40 else word for i, word in enumerate(own[1])])
+        rows += [(f"{c:02}-{k}", f"Company {c}", "Data Engineer", " ".join(common + words)) for k, words in enumerate(own)]
+    raw = spark.createDataFrame(rows, "id string, company_name string, title string, description string")
+    got = sorted((r["cluster_id"], r["id"]) for r in near_duplicate_adverts(raw).collect())
+    assert got == [(f"{c:02}-1", f"{c:02}-{k}") for c in range(60) for k in (1, 2)]
+
+
 def test_company_clusters_pick_most_used_spelling(spark):
     rows = [("Acme Ltd",), ("Acme Ltd",), ("ACME LIMITED",), ("Acme Ltd ",), ("Birch plc",), (None,)]
     raw = spark.createDataFrame(rows, "company_name string")
