@@ -8,6 +8,7 @@ small Hamming distance together, and each pair that meets is compared by cosine
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,10 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.components import connected_components
-from hirelake.operators.dealing import deal, local_groups, units
+from hirelake.operators.dealing import BLOCK, deal, local_groups, units
 from hirelake.session import materialize
 
 
+class Codes(NamedTuple):
+    """How vectors of one length are coded: the signs of (x - center) @ turn, and the bits of each table."""
+
+    center: np.ndarray
+    turn: np.ndarray
+    tables: np.ndarray
+
+    def signs(self, x: np.ndarray) -> np.ndarray:
+        return (x - self.center) @ self.turn >= 0
+
+
 def learn_rotation(x: np.ndarray, bits: int, rounds: int = 40, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """(offset, projection) whose signs are the codes: principal axes, turned until they lie close to the signs."""
     center = x.mean(axis=0)
@@ -45,6 +57,22 @@ def choose_tables(vectors: int, bits: int, cosine: float, miss: float = 1e-4, se
     return np.stack([np.sort(rng.permutation(bits)[:width]) for _ in range(count)])
 
 
+def _unit(embedding: pd.Series, dims: int) -> np.ndarray:
+    x = np.array(embedding.tolist(), np.float64).reshape(-1, dims)
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+
+
+def _learn(distinct: DataFrame, dims: int, n: int, cosine: float, sample: int) -> Codes:
+    """Codes for the ``n`` vectors of length ``dims``; so few that one step compares them all need no bits."""
+    if n <= BLOCK:
+        return Codes(np.zeros(dims), np.zeros((dims, 0)), np.zeros((1, 0), int))
+    place = F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rows = distinct.where((F.col("dims") == dims) & (place < sample / n)).select("embedding").limit(2 * sample).collect()
+    x = _unit(pd.Series([r[0] for r in rows] or [[0.0] * dims]), dims)
+    center, turn = learn_rotation(x, min(dims, 64))
+    return Codes(center, turn, choose_tables(n, turn.shape[1], cosine))
+
+
 def _links(side: np.ndarray, codes: np.ndarray, x: np.ndarray, table: int, tables: np.ndarray, cosine: float) -> np.ndarray:
     """Pairs of a unit that are linked and meet in no earlier table; rows of the first side by all rows."""
     linked = x @ x.T >= cosine
@@ -67,21 +95,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000)
     ``cosine``. ``n_links`` counts the linked vectors, equal ones included; ``component_id`` is
     the smallest vec_id reachable by links. A vector links with nothing if it or its label is
     null, if it is zero, or if it holds a null or non-finite component. Vectors of different
-    lengths never link. The rotation is learned from about ``sample`` vectors.
+    lengths never link; those of each length are compared among themselves, with a rotation
+    learned from about ``sample`` of them.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     usable = F.col("label").isNotNull() & F.coalesce((size > 0) & (size < float("inf")), F.lit(False))
     valid = vectors.select("vec_id", "label", "embedding").where(usable)
-    distinct = materialize(valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    n, dims = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-
-    if n:
-        place = F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        rows = distinct.where((F.size("embedding") == dims) & (place < sample / n)).select("embedding").limit(2 * sample).collect()
-        x = np.array([r[0] for r in rows] or [[0.0] * dims], np.float64)
-        center, turn = learn_rotation(x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300), min(dims, 64))
-        tables = choose_tables(n, turn.shape[1], cosine)
-        links = _compare(distinct, center, turn, tables, cosine)
+    distinct = materialize(
+        valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")).withColumn("dims", F.size("embedding"))
+    )
+    codes = {dims: _learn(distinct, dims, n, cosine, sample) for dims, n in distinct.groupBy("dims").count().collect()}
+    if codes:
+        links = _compare(distinct, codes, cosine)
     else:
         links = distinct.select("rep", F.lit(0).cast("long").alias("n"), F.col("rep").alias("low"))
     links = materialize(links)
@@ -102,38 +127,36 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000)
     )
 
 
-def _compare(distinct: DataFrame, center: np.ndarray, turn: np.ndarray, tables: np.ndarray, cosine: float) -> DataFrame:
+def _compare(distinct: DataFrame, codes: dict[int, Codes], cosine: float) -> DataFrame:
     """(rep, n, low): links of each vector in one part of a bucket, copies counted, and the least vector of its group there."""
-    dims = len(center)
-
-    def unit(embedding) -> np.ndarray:
-        x = np.array(embedding.tolist(), np.float64).reshape(-1, dims)
-        return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-    def signs(x: np.ndarray) -> np.ndarray:
-        return (x - center) @ turn >= 0
 
     @F.pandas_udf("array<long>")
     def values(embedding: pd.Series) -> pd.Series:
-        bits = signs(unit(embedding))
-        found = np.stack([bits[:, t] @ (1 << np.arange(len(t))) for t in tables], axis=1)
-        return pd.Series(list(found), dtype=object)
-
-    rows = distinct.where(F.size("embedding") == dims).select("label", "rep", "copies", "embedding", F.posexplode(values("embedding")).alias("t", "value"))
-    met = deal(rows, ["label", "t", "value"], "rep").select("rep", "copies", "embedding", "t", "unit", "side", "pack")
+        found = np.full(len(embedding), None, object)
+        length = embedding.map(len).to_numpy()
+        for dims in np.unique(length):
+            on = np.flatnonzero(length == dims)
+            bits = codes[dims].signs(_unit(embedding.iloc[on], dims))
+            held = np.stack([bits[:, t] @ (1 << np.arange(len(t))) for t in codes[dims].tables], axis=1)
+            for i, row in zip(on, held, strict=True):
+                found[i] = row
+        return pd.Series(found, dtype=object)
+
+    rows = distinct.select("label", "dims", "rep", "copies", "embedding", F.posexplode(values("embedding")).alias("t", "value"))
+    met = deal(rows, ["label", "dims", "t", "value"], "rep").select("dims", "rep", "copies", "embedding", "t", "unit", "side", "pack")
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
         out = []
-        pack = pack.sort_values(["unit", "rep"], kind="stable")
-        x, rep, copies, t, side = unit(pack["embedding"]), *(pack[c].to_numpy() for c in ("rep", "copies", "t", "side"))
-        codes = signs(x)
-        for a, b in units(pack["unit"].to_numpy()):
-            pairs = _links(side[a:b], codes[a:b], x[a:b], t[a], tables, cosine)
-            if pairs.size:
-                n = np.bincount(pairs[0], copies[a:b][pairs[1]], b - a) + np.bincount(pairs[1], copies[a:b][pairs[0]], b - a)
-                on = np.flatnonzero(n)
-                low = local_groups(pairs, b - a)
-                out.append(pd.DataFrame({"rep": rep[a:b][on], "n": n[on].astype(np.int64), "low": rep[a:b][low[on]]}))
+        for dims, part in pack.sort_values(["unit", "rep"], kind="stable").groupby("dims"):
+            x, rep, copies, t, side = _unit(part["embedding"], dims), *(part[c].to_numpy() for c in ("rep", "copies", "t", "side"))
+            bits = codes[dims].signs(x)
+            for a, b in units(part["unit"].to_numpy()):
+                pairs = _links(side[a:b], bits[a:b], x[a:b], t[a], codes[dims].tables, cosine)
+                if pairs.size:
+                    n = np.bincount(pairs[0], copies[a:b][pairs[1]], b - a) + np.bincount(pairs[1], copies[a:b][pairs[0]], b - a)
+                    on = np.flatnonzero(n)
+                    low = local_groups(pairs, b - a)
+                    out.append(pd.DataFrame({"rep": rep[a:b][on], "n": n[on].astype(np.int64), "low": rep[a:b][low[on]]}))
         return pd.concat(out) if out else pd.DataFrame({"rep": [], "n": [], "low": []}).astype(np.int64)
 
     return met.groupBy("pack").applyInPandas(compare, "rep long, n long, low long")

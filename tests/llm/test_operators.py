@@ -93,6 +93,12 @@ def test_near_vectors_against_brute_force(spark):
     assert all(got[i] == (0, i) for i in [*range(100, 105), 200])
 
 
+def test_vectors_link_within_each_length(spark):
+    rows = [(i, [1.0, i / 100, 0.0], 0) for i in range(4)] + [(10, [1.0, 0.0, 0.0, 0.0], 0), (11, [1.0, 0.1, 0.0, 0.0], 0), (20, [1.0] * 9, 0)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r[0]: r[1:] for r in got} == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20)}
+
+
 def test_passages_found_in_any_case_and_position(spark):
     item = "Alpha beta gamma delta, epsilon zeta eta theta iota KAPPA lambda"
     texts = [f"x {item.upper()} y", item.replace("zeta", "other"), "alpha beta", "Solo!", None, "", "beta gamma delta epsilon zeta eta theta iota kappa lambda"]
