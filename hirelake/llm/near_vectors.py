@@ -19,6 +19,9 @@ from hirelake.operators.components import connected_components
 from hirelake.operators.dealing import BLOCK, deal, local_groups, units
 from hirelake.session import materialize
 
+#: So many comparisons in a bucket weigh as much as one more table; low, so that buckets stay small as vectors get more.
+COMPARISONS = 32
+
 
 class Codes(NamedTuple):
     """How vectors of one length are coded: the signs of (x - center) @ turn, and the bits of each table."""
@@ -44,16 +47,39 @@ def learn_rotation(x: np.ndarray, bits: int, rounds: int = 40, seed: int = 7) ->
     return center, axes @ turn
 
 
-def choose_tables(vectors: int, bits: int, cosine: float, miss: float = 1e-4, seed: int = 7) -> np.ndarray:
-    """Which bits each table uses: as many bits as the number of vectors has, about, less three.
+def choose_tables(
+    x: np.ndarray, label: np.ndarray, vectors: int, center: np.ndarray, turn: np.ndarray, cosine: float, miss: float = 1e-4, seed: int = 7
+) -> np.ndarray:
+    """Which bits each table uses, measured on the sampled unit vectors ``x`` and their labels.
 
-    A pair at the threshold differs in a bit with probability angle / pi; there are so many
-    tables that it is apart in all of them with probability ``miss``.
+    How often a pair at the threshold differs in a bit depends on how the vectors lie around
+    their centre: the closer, the wider the angle seen from there. So each sampled vector gets
+    neighbours at the threshold, and their codes tell how many tables leave a share of at most
+    ``miss`` of such pairs apart. Of all numbers of bits, the one with the least work for
+    ``vectors`` vectors is taken; without any bits, all are compared.
     """
-    width = min(max(int(math.log2(max(vectors, 2))) - 3, 4), bits, 40)
-    together = (1 - math.acos(min(cosine, 1)) / math.pi) ** width
-    count = math.ceil(math.log(miss) / math.log(1 - together)) if together < 1 else 1
-    rng = np.random.default_rng(seed)
+    bits, rng = turn.shape[1], np.random.default_rng(seed)
+    cosine = min(max(cosine, -1.0), 1.0)
+    near, other, draws = np.zeros(bits + 1), np.zeros(bits + 1), 0
+    for _ in range(25):
+        a, b = rng.integers(len(x), size=(2, 4096))
+        side = rng.normal(size=(len(a), bits)) @ turn.T
+        side -= (side * x[a]).sum(axis=1, keepdims=True) * x[a]
+        side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
+        code = (x[a] - center) @ turn >= 0
+        beside = (cosine * x[a] + math.sqrt(1 - cosine**2) * side - center) @ turn >= 0
+        near += np.bincount((code != beside).sum(axis=1), minlength=bits + 1)
+        apart = (code != ((x[b] - center) @ turn >= 0)).sum(axis=1)
+        other += np.bincount(apart[(label[a] == label[b]) & (a != b)], minlength=bits + 1)
+        draws += len(a)
+    tries, best = np.arange(1, 1001), (math.inf, 0, 1)
+    for width in range(min(bits, 40) + 1):
+        together = np.array([math.comb(bits - k, width) / math.comb(bits, width) for k in range(bits + 1)])
+        enough = near / draws @ (1 - together)[:, None] ** tries <= miss
+        if enough.any():
+            count = int(tries[enough.argmax()])
+            best = min(best, (count * (1 + vectors * (other @ together) / draws / COMPARISONS), width, count))
+    _, width, count = best
     return np.stack([np.sort(rng.permutation(bits)[:width]) for _ in range(count)])
 
 
@@ -67,10 +93,10 @@ def _learn(distinct: DataFrame, dims: int, n: int, cosine: float, sample: int) -
     if n <= BLOCK:
         return Codes(np.zeros(dims), np.zeros((dims, 0)), np.zeros((1, 0), int))
     place = F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = distinct.where((F.col("dims") == dims) & (place < sample / n)).select("embedding").limit(2 * sample).collect()
-    x = _unit(pd.Series([r[0] for r in rows] or [[0.0] * dims]), dims)
+    rows = distinct.where((F.col("dims") == dims) & (place < sample / n)).select("embedding", F.xxhash64("label")).limit(2 * sample).collect()
+    x, label = _unit(pd.Series([r[0] for r in rows] or [[0.0] * dims]), dims), np.array([r[1] for r in rows] or [0])
     center, turn = learn_rotation(x, min(dims, 64))
-    return Codes(center, turn, choose_tables(n, turn.shape[1], cosine))
+    return Codes(center, turn, choose_tables(x, label, n, center, turn, cosine))
 
 
 def _links(side: np.ndarray, codes: np.ndarray, x: np.ndarray, table: int, tables: np.ndarray, cosine: float) -> np.ndarray:

@@ -99,6 +99,20 @@ def test_vectors_link_within_each_length(spark):
     assert {r[0]: r[1:] for r in got} == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20)}
 
 
+def test_vectors_with_a_common_direction_link(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1500, 32)) / 32**0.5 + 2 * np.eye(32)[0]
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(axis=1, keepdims=True) / (x * x).sum(axis=1, keepdims=True) * x
+    side *= np.linalg.norm(x, axis=1, keepdims=True) / np.linalg.norm(side, axis=1, keepdims=True)
+    x = np.concatenate([x, x + 0.2 * side])  # each has a partner at a cosine of 0.9806
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = [(i, [float(v) for v in row], 0) for i, row in enumerate(x)]
+    got = dict(near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).select("vec_id", "n_links").collect())
+    assert want.min() == 1 and [got[i] for i in range(len(x))] == want.tolist()
+
+
 def test_passages_found_in_any_case_and_position(spark):
     item = "Alpha beta gamma delta, epsilon zeta eta theta iota KAPPA lambda"
     texts = [f"x {item.upper()} y", item.replace("zeta", "other"), "alpha beta", "Solo!", None, "", "beta gamma delta epsilon zeta eta theta iota kappa lambda"]
