@@ -19,7 +19,8 @@ KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID")
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 END = "\r\n\r\n"
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|head|title)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+# Not the head as a whole: its end tag may be left out, and all it can show is the title.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)

@@ -187,3 +187,10 @@ def test_archive_records_read_back(spark, tmp_path):
     assert "Hi é\nq" in [b for h, b in found]
     rows = records.collect()
     assert len({r["record_id"] for r in rows}) == 4 and len({r["refers_to"] for r in rows}) == 2
+
+
+def test_text_kept_without_end_of_head():
+    for end in ("</head>", ""):
+        for body in ("<body>", ""):
+            page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{end}{body}<p>Hi</p><p>there</p>"
+            assert web_archive.plain_text(page) == "Hi\nthere"
