@@ -77,7 +77,7 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = WINDOW,
 
     first = index.join(anchors.withColumn("term", F.col("a.term")), "term").select(
         "doc_id", (F.col("pos") - F.col("a.offset")).alias("start"), "item_id", "window", "b"
-    ).where("start >= 0")
+    ).where(F.col("start") >= -slop)  # with moved words, a passage may seem to start before the text
     second = index.select(F.col("doc_id").alias("_doc"), F.col("term").alias("_term"), F.col("pos").alias("_pos"))
     meets = (F.col("doc_id") == F.col("_doc")) & (F.col("b.term") == F.col("_term")) & (
         F.abs(F.col("_pos") - F.col("b.offset") - F.col("start")) <= slop
@@ -87,12 +87,14 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = WINDOW,
 
     texts = documents.select(F.col("doc_id").alias("_doc"), "text").join(places, F.col("_doc") == F.col("doc_id"))
     told = texts.select("doc_id", "_places", F.transform(_raw_words(F.col("text")), _folded).alias("_words"))
-    part = lambda p, more: F.slice("_words", F.greatest(p["start"] - more, F.lit(0)) + 1, F.size(p["window"]) + 2 * more)
+    first_of = lambda p, more: F.greatest(p["start"] - more, F.lit(0))
+    part = lambda p, more: F.slice("_words", first_of(p, more) + 1, F.greatest(p["start"] + F.size(p["window"]) + more - first_of(p, more), F.lit(0)))
+    exactly = lambda p: (p["start"] >= 0) & (part(p, 0) == p["window"])
     spans = lambda column: F.transform(column, lambda p: F.struct(p["item_id"].alias("item_id"), p["start"].alias("start"), F.size(p["window"]).alias("words")))
     found = told.select(
         "doc_id",
-        F.filter("_places", lambda p: part(p, 0) == p["window"]).alias("_exact"),
-        F.filter("_places", lambda p: (part(p, 0) != p["window"]) & (F.size(F.array_except(p["window"], part(p, slop))) == 0)).alias("_near"),
+        F.filter("_places", lambda p: exactly(p)).alias("_exact"),
+        F.filter("_places", lambda p: ~exactly(p) & (F.size(F.array_except(p["window"], part(p, slop))) == 0)).alias("_near"),
     )
     return found.groupBy("doc_id").agg(F.first(spans(F.col("_exact"))).alias("phrases"), F.first(spans(F.col("_near"))).alias("near"))
 

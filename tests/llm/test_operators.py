@@ -122,6 +122,15 @@ def test_passages_found_in_any_case_and_position(spark):
     assert got == {0: (11, [1, 1]), 3: (1, [2]), 6: (10, [1])}
 
 
+def test_moved_words_found_at_the_start_of_a_text(spark):
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    swapped = " ".join([words[1], words[0], *words[2:]])
+    texts = [swapped, " ".join([words[0], *words[2:]])]  # "beta" is the rarest word and stands before its place
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r for r in contamination.find_passages(frame(spark, texts), items).collect()}
+    assert len(found[0]["near"]) >= 1 and not found[0]["phrases"]
+
+
 def test_mixture_meets_targets_and_keeps_text(spark):
     rng = random.Random(5)
     texts = ODD + [prose(rng, rng.randint(1, 1500)) + " " for _ in range(60)]
