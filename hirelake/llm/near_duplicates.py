@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.dart_minhash import signed, units
 from hirelake.operators.components import connected_components
-from hirelake.operators.overlap import links_between_groups
+from hirelake.operators.overlap import links_between_groups, undecided
 from hirelake.session import materialize
 
 SIMILARITY = 0.8
@@ -48,6 +48,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> Data
     told = materialize(texts.select("doc_id", signed(F.col("text")).alias("_s")).select("doc_id", "_s.key", "_s.bands"))
     classes = materialize(told.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("rep")))
     banded = told.join(classes.select(F.col("rep").alias("doc_id"), F.col("key").alias("_key")), "doc_id").where(F.col("key") == F.col("_key"))
+    banded = banded.select("doc_id", "key", "bands").distinct()  # a document may be stored more than once
     buckets = banded.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("rep").alias("lead"), F.max("rep").alias("_last")).where("lead <> _last").drop("_last")
     members = materialize(buckets.join(shared, "bucket"))
@@ -59,14 +60,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> Data
     placed = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
     )
-    # Many buckets hold the same documents; of these one is enough.
-    held = F.expr("bit_xor(xxhash64(rep))")
-    mixed = (
-        placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count(F.lit(1)).alias("_n"), held.alias("_held"))
-        .where("_a <> _b").groupBy("_n", "_held").agg(F.min("bucket").alias("bucket")).select("bucket")
-    )
-    undecided = materialize(placed.join(mixed, "bucket", "left_semi"))
-    groups = connected_components(links.unionByName(_links_between_groups(texts, undecided, threshold)))
+    groups = connected_components(links.unionByName(_links_between_groups(texts, materialize(undecided(placed)), threshold)))
 
     resolved = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(F.col("key").alias("_key"), F.coalesce("component", "rep").alias("class_id"))
     return told.join(resolved, F.col("key") == F.col("_key"), "left").groupBy("doc_id").agg(F.coalesce(F.min("class_id"), F.col("doc_id")).alias("class_id"))

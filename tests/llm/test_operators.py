@@ -77,6 +77,19 @@ def test_near_duplicates_against_brute_force(spark):
     assert near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_found_in_repeated_rows(spark):
+    # Of each kind, the last two documents are alike; the others hold most of their text, but too little to be alike.
+    rng, texts, want = random.Random(8), [], {}
+    for c in range(12):
+        parts = [" ".join(f"c{c}p{i}w{j}" for j in range(12)) for i in range(50)]
+        texts += [" ".join(parts[i] for i in sorted(rng.sample(range(50), 40))) for _ in range(20)]
+        want[len(texts) + 1] = len(texts)
+        texts += [" ".join(parts), " ".join([*parts[:-2], "other", "words"])]
+    docs = frame(spark, texts)
+    got = dict(near_duplicates(docs.unionByName(docs)).collect())
+    assert got == {i: want.get(i, i) for i in range(len(texts))}
+
+
 def test_near_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(5, 16))
