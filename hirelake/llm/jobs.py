@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from hirelake.llm import (
     quality,
     repeats,
     secrets,
+    token_files,
     toxicity,
     web_archive,
 )
+from hirelake.session import run_dir
 from hirelake.sources.tables import read_table
 
 
@@ -135,3 +139,15 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata and plain-text records of every page, linked to the page's response record."""
     return web_archive.derive_records(web_archive.responses(read_table(spark, data_dir, "pages")))
+
+
+def write_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write the token ids of every document, id 1 after each, to binary files and read them back.
+
+    Returns doc_id, start (tokens of all documents before), n_tokens and ids_crc32 as found in
+    the files. ``tokenizer`` defaults to the word-level vocabulary in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read_table(spark, data_dir, "documents")
+    index = token_files.write_tokens(documents, folder or run_dir(spark, "tokens"), tokenizer)
+    return token_files.checksums(index, "string" if documents.schema["doc_id"].dataType.simpleString() == "string" else "long")

@@ -7,7 +7,6 @@ One wrong classifier is outvoted. A runner-up at nearly the same cost makes a te
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ SIZES = (1, 2, 3)
 UNKNOWN = "und"
 #: A lead of less than this share of the winning and second cost together is ambiguous.
 MARGIN = 0.02
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -95,7 +93,7 @@ def language(model: CodeModel, text: Column) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("").tolist()
         lang, score, close = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
-        known = np.array([bool(model.languages) and _LETTER.search(t) is not None for t in texts], bool)
+        known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts], bool)
         if model.languages:
             names = np.array(model.languages, object)
             for first, end, counts in ngram_counts(texts, BUCKETS, SIZES):

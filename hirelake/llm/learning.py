@@ -9,6 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import broadcast_if_small, materialize
+
+#: Rows that a sample holds at most on average, however many classes there are.
+SAMPLE_ROWS = 20_000
+
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that is kept from learning: crc32 of its id as text."""
@@ -18,25 +23,31 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 def sample_by_class(labelled: DataFrame, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each class in ``labelled`` (doc_id, label), the same ones on each run.
 
-    Rows with a null id or label never teach. A class with fewer rows is taken whole. The
-    sample holds one row per class on average beside the bound, however large the input.
+    Rows with a null id or label never teach, and of rows with equal id and label one does. A
+    class with fewer rows is taken whole. With many classes each gets an equal share of
+    ``SAMPLE_ROWS``, so the sample stays that small however large the input.
     """
     rows = labelled.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
-    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = materialize(rows.groupBy("label").agg(F.count(F.lit(1)).alias("_size")))
+    share = min(per_class, SAMPLE_ROWS / max(sizes.count(), 1))
     place = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return rows.join(sizes, "label").where(place < per_class / F.col("_size")).select("doc_id", "label")
+    met = rows.join(broadcast_if_small(sizes), "label").where(place < share / F.col("_size"))
+    return materialize(met.select("doc_id", "label").distinct())
 
 
 def collect_features(
     documents: DataFrame, sample: DataFrame, features: Callable[[list[str]], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """(X, y) of the sampled documents. Texts become rows of fixed width on the executors."""
+    """(X, y) of the sampled documents. Texts become rows of fixed width on the executors.
+
+    ``sample`` is stored and small, so it goes to the texts and the texts stay where they are.
+    """
 
     @F.pandas_udf("binary")
     def row(texts: pd.Series) -> pd.Series:
         return pd.Series([x.astype(np.float16).tobytes() for x in features(texts.fillna("").tolist())], index=texts.index, dtype=object)
 
-    texts = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", row("text").alias("x"))
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id").select("doc_id", "label", row("text").alias("x"))
     got = sorted(texts.collect(), key=lambda r: (r["doc_id"], str(r["label"])))
     width = len(features([""])[0])
     x = np.frombuffer(b"".join(r["x"] for r in got), np.float16).reshape(len(got), width).astype(np.float32)
