@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -57,32 +58,46 @@ class Encoder:
     """
 
     def __init__(self, path: str, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.uint32(end_id).tobytes()
         self.mark = self._ids(_MARK)
         probe = "Ab, 1 c\n\nd  's e"
         own_mark = len(self.mark) == 1 and self.mark != self._ids("\x02")
         self.by_word = own_mark and self._ids(probe) == [i for w in probe.split() for i in self._ids(w)]
+        self.folds = self._ids("Ab") == self._ids("ab")
+        self.ends = {c for c in ".,!?;:" if self._ids("ab" + c) == self._ids("ab") + self._ids(c)}
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _parts(self, word: str) -> tuple[str, str]:
+        """(stem, mark at its end) with the same ids: many words differ only in a capital or a comma."""
+        stem, end = (word[:-1], word[-1]) if word[-1:] in self.ends else (word, "")
+        if not stem.isalpha():
+            return word, ""
+        return (stem.encode().lower().decode() if self.folds else stem), end
+
     def _learn(self, words: list[str]) -> None:
         """Encode many words in one call, told apart by a mark that is a token of its own."""
-        self.chars += sum(map(len, words)) + 8 * len(words)
-        plain = [w for w in words if _MARK not in w]
-        for i in range(0, len(plain), 1000):
-            part = plain[i : i + 1000]
-            ids = np.array(self._ids(f" {_MARK} ".join(part)), np.uint32)
+        parts = [self._parts(w) for w in words]
+        new = list({p for pair in parts for p in pair if p not in self.known})
+        plain = [w for w in new if _MARK not in w]
+        blocks = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        for block, found in zip(blocks, self.tokenizer.encode_batch([f" {_MARK} ".join(b) for b in blocks], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
             data, at = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
+            for word, end in zip(block, ends.tolist(), strict=True):
                 self.known[word], at = data[at:end], end + 4
-        for word in words:
+        for word in new:
             if _MARK in word:
                 self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
+        for word, (stem, end) in zip(words, parts, strict=True):
+            self.known[word] = self.known[stem] + self.known[end]
+        self.chars += sum(map(len, words)) + 8 * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -90,8 +105,8 @@ class Encoder:
         if self.chars > WORD_CHARS:
             self.known, self.chars = {}, 0
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list({w for words in split for w in words if w not in self.known}))
-        return [b"".join([self.known[w] for w in words]) + self.end for words in split]
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
 @functools.lru_cache(maxsize=2)
