@@ -67,6 +67,10 @@ class Encoder:
         self.by_word = own_mark and self._ids(probe) == [i for w in probe.split() for i in self._ids(w)]
         self.folds = self._ids("Ab") == self._ids("ab")
         self.ends = {c for c in ".,!?;:" if self._ids("ab" + c) == self._ids("ab") + self._ids(c)}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
@@ -80,20 +84,31 @@ class Encoder:
             return word, ""
         return (stem.encode().lower().decode() if self.folds else stem), end
 
+    def _learn_joined(self, words: list[str], gap: str) -> None:
+        """Encode ``words`` in blocks joined by ``gap``: a mark, or a space if the last tokens of words show where each ends."""
+        blocks = [words[i : i + 200] for i in range(0, len(words), 200)]
+        for block, found in zip(blocks, self.tokenizer.encode_batch([gap.join(b) for b in blocks], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
+            if gap == " ":
+                ends = np.flatnonzero(self.closing[ids]) + 1
+                starts = np.append(0, ends[:-1])
+            else:
+                ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
+                starts = np.append(0, ends[:-1] + 1)
+            if len(ends) != len(block):
+                continue
+            data = ids.tobytes()
+            for word, start, end in zip(block, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+                self.known[word] = data[start:end]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, told apart by a mark that is a token of its own."""
+        """Encode many words in one call; words that can't be told apart in its result get one each."""
         parts = [self._parts(w) for w in words]
         new = list({p for pair in parts for p in pair if p not in self.known})
-        plain = [w for w in new if _MARK not in w]
-        blocks = [plain[i : i + 200] for i in range(0, len(plain), 200)]
-        for block, found in zip(blocks, self.tokenizer.encode_batch([f" {_MARK} ".join(b) for b in blocks], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
-            data, at = ids.tobytes(), 0
-            for word, end in zip(block, ends.tolist(), strict=True):
-                self.known[word], at = data[at:end], end + 4
+        self._learn_joined([w for w in new if w.isalpha()], " ")
+        self._learn_joined([w for w in new if not w.isalpha() and _MARK not in w], f" {_MARK} ")
         for word in new:
-            if _MARK in word:
+            if word not in self.known:
                 self.known[word] = np.array(self._ids(word), np.uint32).tobytes()
         for word, (stem, end) in zip(words, parts, strict=True):
             self.known[word] = self.known[stem] + self.known[end]
