@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import extraction, loading
+from hirelake.plans import coverage, extraction, loading
 from hirelake.plans.refresh import refresh_star
 from hirelake.session import run_dir
 from hirelake.sinks.envelopes import envelopes, land_envelopes, land_failed_pages
@@ -58,6 +58,11 @@ def extraction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.run_summary(_extract(spark, data_dir))
 
 
+def search_coverage_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches in the order that finds the most adverts with the fewest searches."""
+    return coverage.search_coverage(_extract(spark, data_dir).hits)
+
+
 def land(spark: SparkSession, responses: DataFrame, landing: str, scratch: str) -> DataFrame:
     """Cut hits from captured pages, store them once as Parquet, land their envelopes; returns the hits.
 

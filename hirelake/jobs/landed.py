@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import hits as hit_plans
-from hirelake.plans import loading
+from hirelake.plans import loading, updates
 from hirelake.session import run_dir
+from hirelake.sinks.commits import TableSet
 from hirelake.sinks.tables import TableStore
 from hirelake.sources.envelopes import explode_hits, parse_envelopes, scan_hits
 from hirelake.sources.tables import read_landed_files, read_raw_snapshot
@@ -109,6 +110,22 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.snapshot_changes(read_raw_snapshot(spark, data_dir), new_snapshot_rows(spark, data_dir))
 
 
+def checked_batch(spark: SparkSession, data_dir: str, load_ts: datetime | None, scratch: str) -> DataFrame:
+    """Snapshot rows of the landed files, one for each id, parsed once into ``scratch``.
+
+    Fails, before anything else is written, if a hit has no id or there are no hits.
+    """
+    hits = landed_hits(spark, data_dir)
+    hits.write.parquet(scratch)
+    landed = spark.read.schema(hits.schema).parquet(scratch)
+    n_hits, _, n_null = loading.audit_counts(landed)
+    if n_null:
+        raise loading.KeyCheckFailed(f"{n_null} hits have a NULL id; the batch is not merged")
+    if not n_hits:
+        raise loading.EmptyLoad("the batch has no hits; nothing is merged")
+    return loading.snapshot_rows(landed, load_ts or default_load_ts(spark, data_dir))
+
+
 def upsert_snapshot_incremental(
     spark: SparkSession, data_dir: str, load_ts: datetime | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -118,21 +135,28 @@ def upsert_snapshot_incremental(
     version, checked, and swapped in as one catalog update.
     """
     store, scratch = job_store(spark, "upsert", warehouse)
-    load_ts = load_ts or default_load_ts(spark, data_dir)
-    hits = landed_hits(spark, data_dir)
-    hits.write.parquet(scratch)
-    landed = spark.read.schema(hits.schema).parquet(scratch)
-    n_hits, n_ids, n_null = loading.audit_counts(landed)
-    if n_null:
-        raise loading.KeyCheckFailed(f"{n_null} hits have a NULL id; the batch is not merged")
-    if not n_hits:
-        raise loading.KeyCheckFailed("the batch has no hits; nothing is merged")
-    batch = loading.snapshot_rows(landed, load_ts)
+    batch = checked_batch(spark, data_dir, load_ts, scratch)
     stored = store.exists(loading.RAW_SCHEMA, loading.RAW_TABLE)
     base = store.table(loading.RAW_SCHEMA, loading.RAW_TABLE) if stored else read_raw_snapshot(spark, data_dir)
     return store.replace(loading.RAW_SCHEMA, loading.RAW_TABLE, loading.upsert_rows(base, batch))
 
 
+def update_star_incremental(
+    spark: SparkSession, data_dir: str, load_ts: datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Carry the landed files into the stored star schema; returns the updated fact.
+
+    Without a stored star, that of the raw snapshot is stored first. Keys of the stored
+    dimensions never change, and readers see the old star or the new one.
+    """
+    folder = run_dir(spark, "update_star")
+    batch = checked_batch(spark, data_dir, load_ts, f"{folder}/scratch")
+    tables = TableSet(spark, f"{warehouse or folder}/star")
+    if updates.FACT not in tables.snapshot():
+        updates.store_star(tables, read_raw_snapshot(spark, data_dir))
+    return updates.update_star(tables, batch).read(updates.FACT)
+
+
 def salary_by_country_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average midpoint per country and label, countries kept apart."""
     return hit_plans.salary_by_country_role(scan_envelopes(spark, data_dir))

@@ -19,6 +19,7 @@ from hirelake.streaming.captures import (
     read_stream_hits,
     start_capture_stream,
 )
+from hirelake.streaming import stalls
 from hirelake.streaming.snapshot import SnapshotStreamPaths, current_snapshot, start_snapshot_stream
 
 
@@ -56,3 +57,11 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | None
     query = start_snapshot_stream(spark, _source(data_dir, "landed_files"), paths, schema)
     query.awaitTermination()
     return current_snapshot(spark, read_raw_snapshot(spark, data_dir), paths, default_load_ts(spark, data_dir))
+
+
+def stream_stalled_searches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Searches whose planned pages stopped arriving an hour or more before the newest capture."""
+    root = root or run_dir(spark, "stalls")
+    schema = read_api_responses(spark, data_dir).schema
+    stalls.watch_searches(spark, _source(data_dir, "api_responses"), root, schema).awaitTermination()
+    return stalls.read_stalled(spark, root)
