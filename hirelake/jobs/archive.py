@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
 from hirelake.jobs.landed import job_store
-from hirelake.plans import archive
-from hirelake.sources.tables import read_raw_snapshot, table_path
+from hirelake.plans import archive, sightings, spans
+from hirelake.session import run_dir
+from hirelake.sinks.commits import TableSet
+from hirelake.sources.tables import read_raw_snapshot, read_table, table_path
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,19 @@ def merge_snapshot_loads(spark: SparkSession, data_dir: str, warehouse: str | No
     """Merge all archived loads and the current snapshot into one table with every advert ever loaded."""
     store, _ = job_store(spark, "merge_loads", warehouse)
     return archive.merge_loads(store, read_archive(spark, data_dir).unionByName(read_raw_snapshot(spark, data_dir)))
+
+
+def sightings_beside_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sighting of an advert beside the version archived at that time."""
+    return sightings.beside_archive(read_table(spark, data_dir, "advert_sightings"), read_archive(spark, data_dir))
+
+
+def resolve_misspelt_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cities of sighted adverts with the known city each probably is."""
+    return sightings.resolve_cities(read_table(spark, data_dir, "advert_sightings"), read_raw_snapshot(spark, data_dir))
+
+
+def distinct_adverts_by_load_span(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Approximate number of different adverts in every span of archived loads, from stored summaries."""
+    tables = TableSet(spark, f"{warehouse or run_dir(spark, 'load_spans')}/load_summaries")
+    return spans.distinct_by_span(spans.summarize_loads(tables, read_archive(spark, data_dir)))

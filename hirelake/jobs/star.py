@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import approximate, dimensions, facts, marts, prediction, quality, resolution, staging, terms
+from hirelake.plans import approximate, breaks, dimensions, distributions, facts, marts, prediction, quality, resolution, sampling, search, staging, terms
 from hirelake.plans.refresh import publish_reports, refresh_star
 from hirelake.session import materialize
 from hirelake.sinks.tables import TableStore
-from hirelake.sources.tables import read_raw_snapshot
+from hirelake.sources.tables import read_job_searches, read_raw_snapshot
 
 
 @dataclass
@@ -259,3 +259,23 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinctive_terms_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words that set each role's adverts apart most."""
     return terms.distinctive_terms(_stg(spark, data_dir))
+
+
+def search_stored_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best stored adverts for each phrase of the search grid."""
+    return search.search_adverts(read_job_searches(spark, data_dir), read_raw_snapshot(spark, data_dir))
+
+
+def review_sample_by_role(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 42) -> DataFrame:
+    """A random sample of each role's adverts in which companies count alike."""
+    return sampling.review_sample(_stg(spark, data_dir), size, seed)
+
+
+def salary_distribution_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of each role's salaries, from the advertised ranges."""
+    return distributions.salary_distribution(_stg(spark, data_dir))
+
+
+def hiring_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which hiring for a role kept its level."""
+    return breaks.hiring_breaks(hiring_trends_weekly(spark, data_dir))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("job_searches", "api_responses", "landed_files", "raw_job_postings", "snapshot_archive")
+TABLES = ("job_searches", "api_responses", "landed_files", "raw_job_postings", "snapshot_archive", "advert_sightings")
 
 
 def data_root() -> str:
