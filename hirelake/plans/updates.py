@@ -20,6 +20,8 @@ from hirelake.schemas import FACT_COLUMNS
 from hirelake.session import broadcast_if_small, materialize
 from hirelake.sinks.commits import Snapshot, TableSet
 
+#: Rows of the fact in each of its parts, on average, when it is first stored.
+PART_ROWS = 1_000_000
 ROLES, LOCATIONS, DATES, FACT = "dim_role", "dim_location", "dim_date", "job_postings_fact"
 
 
@@ -34,7 +36,7 @@ def extend_dimension(stored: DataFrame, members: DataFrame, key: str, prefix: st
     return stored.unionByName(numbered.select(*stored.columns))
 
 
-def store_star(tables: TableSet, raw: DataFrame) -> Snapshot:
+def store_star(tables: TableSet, raw: DataFrame, part_rows: int = PART_ROWS) -> Snapshot:
     """Store the star schema of ``raw``, one fact row for each of its rows, as one commit."""
     stg = stage_postings(raw)
     written = {
@@ -44,7 +46,7 @@ def store_star(tables: TableSet, raw: DataFrame) -> Snapshot:
     }
     members = Snapshot(raw.sparkSession, 0, written)
     fact = facts.fact_postings(stg, *(members.read(n) for n in (ROLES, LOCATIONS, DATES)), "city_region")
-    return tables.commit(tables.snapshot(), written | {FACT: tables.write(FACT, fact, "job_id")})
+    return tables.commit(tables.snapshot(), written | {FACT: tables.write(FACT, fact, "job_id", raw.count() // part_rows + 1)})
 
 
 def update_star(tables: TableSet, batch: DataFrame) -> Snapshot:

@@ -18,10 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Parts of a table that is split by its key; stored tables keep the number they began with.
-PARTS = 64
 PART = "_part"
-_LOG = "commit long, name string, columns string, part int, path string"
+_LOG = "commit long, name string, columns string, parts int, part int, path string"
 
 
 def part_of(key: str | Column, parts: int) -> Column:
@@ -31,10 +29,14 @@ def part_of(key: str | Column, parts: int) -> Column:
 
 @dataclass
 class Table:
-    """The folders of one table, by part; a table without a key has the single part 0."""
+    """The folders of one table, by part; parts without rows have none.
+
+    A table keeps the number of parts it began with. One without a key has a folder for each write.
+    """
 
     columns: T.StructType
     paths: dict[int, str]
+    parts: int = 1
 
 
 class Snapshot:
@@ -56,8 +58,8 @@ class Snapshot:
 class TableSet:
     """The tables under ``root`` and the log of their commits."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
-        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
     def snapshot(self) -> Snapshot:
         """The newest commit; without one, a set without tables."""
@@ -71,38 +73,38 @@ class TableSet:
         newest = log.agg(F.max("commit")).first()[0] or 0
         tables: dict[str, Table] = {}
         for row in log.where(F.col("commit") == newest).collect():  # one row for each table and part
-            table = tables.setdefault(row["name"], Table(T.StructType.fromJson(json.loads(row["columns"])), {}))
+            table = tables.setdefault(row["name"], Table(T.StructType.fromJson(json.loads(row["columns"])), {}, row["parts"]))
             if row["path"] is not None:
                 table.paths[row["part"]] = row["path"]
         return Snapshot(self.spark, newest, tables)
 
-    def write(self, name: str, rows: DataFrame, key: str | None = None) -> Table:
-        """Write ``rows`` to a new folder, split into parts if there is a ``key``; nothing refers to it yet."""
+    def write(self, name: str, rows: DataFrame, key: str | None = None, parts: int = 1) -> Table:
+        """Write ``rows`` to a new folder, split into ``parts`` if there is a ``key``; nothing refers to it yet."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         if key is None:
             rows.write.parquet(path)
             return Table(rows.schema, {0: path})
-        split = rows.withColumn(PART, part_of(key, self.parts))
+        split = rows.withColumn(PART, part_of(key, parts))
         split.hint("rebalance", PART).write.partitionBy(PART).parquet(path)  # splits large parts, joins small ones
-        found = self.spark.read.schema(split.schema).parquet(path).select(PART).distinct().collect()  # PARTS rows at most
-        return Table(rows.schema, {r[0]: f"{path}/{PART}={r[0]}" for r in found})
+        found = self.spark.read.schema(split.schema).parquet(path).select(PART).distinct().collect()  # one row a part
+        return Table(rows.schema, {r[0]: f"{path}/{PART}={r[0]}" for r in found}, parts)
 
     def replace_keys(self, name: str, before: Snapshot, rows: DataFrame, key: str) -> Table:
         """Write ``rows`` in place of the stored rows with the same keys; parts without such keys stay as they are.
 
         ``rows`` is read several times, so it should be stored.
         """
-        touched = [r[0] for r in rows.select(part_of(key, self.parts)).distinct().collect()]
         old = before.tables[name]
+        touched = [r[0] for r in rows.select(part_of(key, old.parts)).distinct().collect()]
         kept = before.read(name, touched).join(rows.select(key), key, "left_anti").select(*old.columns.names)
-        new = self.write(name, kept.unionByName(rows.select(*old.columns.names)), key)
-        return Table(old.columns, {k: p for k, p in old.paths.items() if k not in touched} | new.paths)
+        new = self.write(name, kept.unionByName(rows.select(*old.columns.names)), key, old.parts)
+        return Table(old.columns, {k: p for k, p in old.paths.items() if k not in touched} | new.paths, old.parts)
 
     def commit(self, before: Snapshot, changed: dict[str, Table]) -> Snapshot:
         """Make the written tables current, all at once; other tables of ``before`` stay."""
         tables = before.tables | changed
         rows = [
-            (before.number + 1, name, table.columns.json(), part, path)
+            (before.number + 1, name, table.columns.json(), table.parts, part, path)
             for name, table in tables.items()
             for part, path in (table.paths or {0: None}).items()
         ]

@@ -26,6 +26,8 @@ from hirelake.sources.envelopes import json_document
 
 SEARCHES, REPORTS, EVENTS, PROGRESS = "searches", "stalled_searches", "stall_events", "progress"
 REPORT = ["run_id", "country", "job_title", "last_fetched_at", "planned_pages", "missing_pages"]
+#: Parts of the searches' state; a batch rewrites those that it touches.
+PARTS = 8
 #: Batches after which the log of reports is written as one table again.
 MERGE_EVENTS = 100
 
@@ -74,7 +76,7 @@ def _process(tables: TableSet, hours: float) -> Callable[[DataFrame, int], None]
             searches = tables.replace_keys(SEARCHES, before, new, "search")
         else:
             new = merged(new)
-            searches = tables.write(SEARCHES, new, "search")
+            searches = tables.write(SEARCHES, new, "search", PARTS)
         changed = {SEARCHES: searches}
         due = F.timestamp_micros(F.lit(clock - int(hours * 3_600_000_000)))
         reports = tables.write(REPORTS, stalled(_read(tables, searches), due))
@@ -108,7 +110,7 @@ def watch_searches(
 
 
 def report_tables(spark: SparkSession, root: str) -> TableSet:
-    return TableSet(spark, f"{root}/state", parts=8)
+    return TableSet(spark, f"{root}/state")
 
 
 def read_stalled(spark: SparkSession, root: str) -> DataFrame:

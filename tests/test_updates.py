@@ -34,7 +34,7 @@ def test_update_equals_reference_sql(spark, medium_dir, tmp_path):
 
 
 def test_keys_last_and_a_second_run_changes_nothing(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path), parts=4)
+    tables = TableSet(spark, str(tmp_path))
     updates.store_star(tables, _raw(spark, ("1", "m", "Leeds, N", "a"), ("2", "z", None, "b"), ("2", "z", None, "b"), ("3", None, "Hull, N", "c")))
     batch = _raw(spark, ("1", "a", "Ayr, S", "new"), ("9", "b", "Leeds, S", "d"))
     after = updates.update_star(tables, batch)
@@ -47,7 +47,7 @@ def test_keys_last_and_a_second_run_changes_nothing(spark, tmp_path):
 
 
 def test_failure_between_writes_keeps_the_old_star(spark, tmp_path, monkeypatch):
-    tables = TableSet(spark, str(tmp_path), parts=4)
+    tables = TableSet(spark, str(tmp_path))
     old = _contents(updates.store_star(tables, _raw(spark, ("1", "m", "Leeds, N", "a"))))
     batch, write = _raw(spark, ("1", "n", "Hull, N", "b"), ("2", "o", "Ayr, S", "c")), TableSet.write
     for allowed in range(4):
@@ -62,14 +62,14 @@ def test_failure_between_writes_keeps_the_old_star(spark, tmp_path, monkeypatch)
         monkeypatch.setattr(TableSet, "write", failing)
         with pytest.raises(OSError):
             updates.update_star(tables, batch)
-        assert _contents(TableSet(spark, str(tmp_path), parts=4).snapshot()) == old
+        assert _contents(TableSet(spark, str(tmp_path)).snapshot()) == old
     monkeypatch.setattr(TableSet, "write", write)
     assert _contents(updates.update_star(tables, batch)) == _contents(tables.snapshot()) != old
 
 
 def test_only_touched_parts_are_written(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path), parts=4)
-    before = updates.store_star(tables, _raw(spark, *((str(i), "m", "Leeds, N", "a") for i in range(40))))
+    tables = TableSet(spark, str(tmp_path))
+    before = updates.store_star(tables, _raw(spark, *((str(i), "m", "Leeds, N", "a") for i in range(40))), part_rows=10)
     after = updates.update_star(tables, _raw(spark, ("7", "m", "Leeds, N", "b")))
     moved = [k for k, p in after.tables[updates.FACT].paths.items() if before.tables[updates.FACT].paths.get(k) != p]
     assert len(moved) == 1 and after.read(updates.FACT).count() == 40
