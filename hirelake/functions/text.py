@@ -27,14 +27,18 @@ def region(location) -> Column:
     return location_part(location, 2)
 
 
+#: White space of all of Unicode, no-break spaces and the four separator controls included.
+_SPACE = r"(?U)[\s\x1c-\x1f]+"
+
+
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(as_col(c), rf"^{_SPACE}|{_SPACE}$", "")
 
 
 def rstrip_whitespace(c) -> Column:
     """Remove trailing white space of any kind."""
-    return F.regexp_replace(as_col(c), r"\s+$", "")
+    return F.regexp_replace(as_col(c), rf"{_SPACE}$", "")
 
 
 def envelope_file_name(label, country) -> Column:

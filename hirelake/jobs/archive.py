@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
-from hirelake.jobs.landed import job_store
 from hirelake.plans import archive, sightings, spans
 from hirelake.session import run_dir
 from hirelake.sinks.commits import TableSet
@@ -24,8 +23,8 @@ def vacancy_survival_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_snapshot_loads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge all archived loads and the current snapshot into one table with every advert ever loaded."""
-    store, _ = job_store(spark, "merge_loads", warehouse)
-    return archive.merge_loads(store, read_archive(spark, data_dir).unionByName(read_raw_snapshot(spark, data_dir)))
+    tables = TableSet(spark, f"{warehouse or run_dir(spark, 'merge_loads')}/merged")
+    return archive.merge_loads(tables, read_archive(spark, data_dir).unionByName(read_raw_snapshot(spark, data_dir)))
 
 
 def sightings_beside_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,15 +99,13 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.key_violations(read_raw_snapshot(spark, data_dir))
 
 
-def new_snapshot_rows(spark: SparkSession, data_dir: str, load_ts: datetime | None = None) -> DataFrame:
-    """The rows a load of ``data_dir``'s landed files would store, without storing them."""
-    load_ts = load_ts or default_load_ts(spark, data_dir)
-    return loading.snapshot_rows(landed_hits(spark, data_dir), load_ts)
-
-
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids added, removed or changed by loading the landed files over the stored snapshot."""
-    return loading.snapshot_changes(read_raw_snapshot(spark, data_dir), new_snapshot_rows(spark, data_dir))
+    """Ids added, removed or changed by loading the landed files over the stored snapshot.
+
+    Fails where the load would: if a hit has no id, or there are none.
+    """
+    batch = checked_batch(spark, data_dir, None, f"{run_dir(spark, 'changes')}/scratch")
+    return loading.snapshot_changes(read_raw_snapshot(spark, data_dir), batch)
 
 
 def checked_batch(spark: SparkSession, data_dir: str, load_ts: datetime | None, scratch: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
 from hirelake.plans import approximate, breaks, dimensions, distributions, facts, marts, prediction, quality, resolution, sampling, search, staging, terms
-from hirelake.plans.refresh import publish_reports, refresh_star
+from hirelake.plans.refresh import refresh_star
 from hirelake.session import materialize
 from hirelake.sinks.tables import TableStore
 from hirelake.sources.tables import read_job_searches, read_raw_snapshot
@@ -60,10 +60,11 @@ def _stored(spark: SparkSession, schema: str, name: str, model: DataFrame, wareh
     return job_store(spark, name, warehouse)[0].replace(schema, name, model)
 
 
-def _report(spark: SparkSession, data_dir: str, name: str, warehouse: str | None) -> DataFrame:
-    store, star = _stored_star(spark, data_dir, warehouse)
-    store.replace("facts", "job_postings_fact", star.fact("city"))
-    return publish_reports(store, name)[0]
+def _report(spark: SparkSession, data_dir: str, name: str, sql: str, warehouse: str | None) -> DataFrame:
+    """Publish a report as a view over stored sums by role and region, a few rows however many postings there are."""
+    store, _ = job_store(spark, "reports", warehouse)
+    store.replace("marts", "salary_sums", marts.salary_sums(_stg(spark, data_dir)))
+    return store.publish_view("marts", name, sql.format(sums=store.qualified("marts", "salary_sums")))
 
 
 def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def fact_postings_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_role(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Average salary midpoint per role over the city-joined fact, best paid first."""
-    return _report(spark, data_dir, "average_salary_by_role", warehouse)
+    return _report(spark, data_dir, "average_salary_by_role", marts.SALARY_BY_ROLE_VIEW, warehouse)
 
 
 def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_location(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Average salary midpoint per role and region over the city-joined fact."""
-    return _report(spark, data_dir, "average_salary_by_location", warehouse)
+    return _report(spark, data_dir, "average_salary_by_location", marts.SALARY_BY_LOCATION_VIEW, warehouse)
 
 
 def salary_by_location_city_region(spark: SparkSession, data_dir: str) -> DataFrame:

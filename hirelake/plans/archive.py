@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.plans.loading import ntz_literal, upsert_rows
-from hirelake.sinks.tables import TableStore
+from hirelake.plans.loading import ntz_literal
+from hirelake.sinks.commits import Snapshot, Table, TableSet
+
+ADVERTS, MERGES = "all_job_postings", "merge_audit"
+#: Rows in each part of the merged table, on average.
+PART_ROWS = 1_000_000
 
 MERGE_AUDIT = "load_date timestamp_ntz, inserted_ids bigint, replaced_ids bigint, stored_rows bigint"
 
@@ -35,33 +39,38 @@ def vacancy_survival(archive: DataFrame) -> DataFrame:
     )
 
 
-def merge_load(store: TableStore, batch: DataFrame, load_date: datetime) -> DataFrame:
-    """Merge one load into ``raw.all_job_postings``: its ids replace the stored ones, all others stay.
+def merge_load(tables: TableSet, before: Snapshot, batch: DataFrame, load_date: datetime, parts: int = 1) -> Snapshot:
+    """Merge one load into the stored adverts: its ids replace the stored ones, all others stay.
 
-    The merged table is written in full and then swapped in, so a failed merge leaves the
-    stored table as it was. ``raw.merge_audit`` gets a row for each merge.
+    Only the parts of the table that hold ids of the load are written again. The adverts and the
+    audit row of the merge change in one commit, so a failed merge leaves both as they were
+    (``before``). A table that is stored for the first time gets ``parts``.
     """
-    stored = store.table("raw", "all_job_postings") if store.exists("raw", "all_job_postings") else batch.limit(0)
-    ids = batch.select("id").distinct()
-    replaced = ids.join(stored.select("id"), "id", "left_semi").count()
-    merged = store.write_version("raw", "all_job_postings", upsert_rows(stored, batch))
-    row = (load_date, ids.count() - replaced, replaced, merged.data.count())
-    audit = store.spark.createDataFrame([row], MERGE_AUDIT)
-    if store.exists("raw", "merge_audit"):
-        audit = store.table("raw", "merge_audit").unionByName(audit)
-    store.swap_all([merged, store.write_version("raw", "merge_audit", audit.coalesce(1))])
-    return merged.data
-
-
-def merge_loads(store: TableStore, rows: DataFrame) -> DataFrame:
+    rows, ids = batch.agg(F.count(F.lit(1)), F.count_distinct("id")).first()
+    replaced = stored = 0
+    if ADVERTS in before:
+        new = batch.select("id", F.lit(True).alias("_new")).distinct()
+        old = before.read(ADVERTS).select("id").join(new, "id", "left")
+        replaced, stored = old.agg(F.count_distinct(F.when(F.col("_new"), F.col("id"))), F.count_if(F.col("_new").isNull())).first()
+        merged = tables.replace_keys(ADVERTS, before, batch, "id")
+    else:
+        merged = tables.write(ADVERTS, batch, "id", parts)
+    row = (load_date, ids - replaced, replaced, stored + rows)
+    audit = tables.write(MERGES, tables.spark.createDataFrame([row], MERGE_AUDIT).coalesce(1))
+    past = before.tables[MERGES].paths if MERGES in before else {}
+    audit = Table(audit.columns, past | {len(past): audit.paths[0]})
+    return tables.commit(before, {ADVERTS: merged, MERGES: audit})
+
+
+def merge_loads(tables: TableSet, rows: DataFrame) -> DataFrame:
     """Merge the loads in ``rows`` one after another, oldest first; returns the stored table.
 
     Only the distinct load times come to the driver. Without loads the result is empty.
     """
-    merged = rows.limit(0)
+    merged, parts = tables.snapshot(), rows.count() // PART_ROWS + 1
     for (load_date,) in sorted(rows.select("load_date").distinct().collect()):
-        merged = merge_load(store, rows.where(F.col("load_date") == ntz_literal(load_date)), load_date)
-    return merged
+        merged = merge_load(tables, merged, rows.where(F.col("load_date") == ntz_literal(load_date)), load_date, parts)
+    return merged.read(ADVERTS) if ADVERTS in merged else rows.limit(0)
 
 
 # Reference SQL (DuckDB) over ``snapshot_archive`` and ``raw_job_postings`` views.

@@ -23,6 +23,7 @@ from hirelake.operators.paging import (
     planned_pages,
 )
 from hirelake.schemas import HIT_FIELDS, LANDED_HIT_COLUMNS, PAGE
+from hirelake.session import materialize
 from hirelake.sources.envelopes import job_fields, json_document
 
 
@@ -185,16 +186,22 @@ def run_summary(ex: Extraction, gap_hours: int = 1) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    plan = ex.plan.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("planned_pages"), F.count(F.when(F.col("captured"), 1)).alias("captured_pages")
+    # Bodies are parsed once, for these figures of each page.
+    pages = materialize(ex.pages.select(*PAGE_KEY, "captured", "has_page1", "n_planned", "n_results"))
+    used = F.col("captured") & (F.col("page") <= F.col("n_planned"))
+    per_search = pages.groupBy(*SEARCH_KEY).agg(
+        F.max("n_planned").alias("planned"), F.max("has_page1").alias("probed"), F.count_if(used).alias("captured"), F.sum(F.when(used, F.col("n_results"))).alias("hits")
+    )
+    found = per_search.groupBy("run_id").agg(
+        F.sum("planned").alias("planned_pages"),
+        F.sum("captured").alias("captured_pages"),
+        # Without a usable page 1 nothing else is planned, and its probe has failed.
+        F.sum(F.col("planned") - F.col("captured") + (~F.col("probed")).cast("int")).alias("failed_pages"),
+        F.sum("hits").alias("hits"),
     )
-    failed = ex.failed.groupBy("run_id").agg(F.count(F.lit(1)).alias("failed_pages"))
-    hits = ex.hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("hits"))
     zero = F.lit(0).cast("bigint")
     return (
-        base.join(plan, "run_id", "left")
-        .join(failed, "run_id", "left")
-        .join(hits, "run_id", "left")
+        base.join(found, "run_id", "left")
         .join(resumed, "run_id", "left")
         .select(
             "run_id",

@@ -32,6 +32,29 @@ def salary_by_role(fact: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
+def salary_sums(stg: DataFrame) -> DataFrame:
+    """(role, region, located, total, n): sums of salary midpoints and how many they are.
+
+    A city with several regions counts in each of them, as in the city-matched fact. Rows
+    without a city have no location.
+    """
+    cells = stg.groupBy("role", "city").agg(F.sum("salary_avg_year").alias("total"), F.count("salary_avg_year").alias("n"))
+    regions = stg.where("city IS NOT NULL").select("city", "region", F.lit(True).alias("located")).distinct()
+    met = cells.join(regions, "city", "left").withColumn("located", F.coalesce("located", F.lit(False)))
+    return met.groupBy("role", "region", "located").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
+# Spark SQL bodies of the report views over the stored sums.
+SALARY_BY_ROLE_VIEW = """SELECT role AS roles, round(try_divide(sum(total), sum(n)), 0) AS average_salary
+FROM {sums} GROUP BY role ORDER BY average_salary DESC NULLS FIRST, roles ASC NULLS LAST"""
+
+SALARY_BY_LOCATION_VIEW = """SELECT role, coalesce(region, 'n/a') AS region, average_salary_by_location FROM (
+    SELECT role, region, round(try_divide(sum(total), sum(n)), 0) AS average_salary_by_location
+    FROM {sums} WHERE located AND role IS NOT NULL GROUP BY role, region
+)
+ORDER BY role ASC NULLS LAST, average_salary_by_location DESC NULLS FIRST, region ASC NULLS LAST"""
+
+
 def salary_range_by_role(stg: DataFrame) -> DataFrame:
     """``salary_by_role`` of the city-matched fact plus the lowest minimum and highest maximum salary.
 

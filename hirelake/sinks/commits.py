@@ -81,7 +81,7 @@ class TableSet:
     def write(self, name: str, rows: DataFrame, key: str | None = None, parts: int = 1) -> Table:
         """Write ``rows`` to a new folder, split into ``parts`` if there is a ``key``; nothing refers to it yet."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        if key is None:
+        if key is None or parts == 1:
             rows.write.parquet(path)
             return Table(rows.schema, {0: path})
         split = rows.withColumn(PART, part_of(key, parts))
@@ -95,7 +95,7 @@ class TableSet:
         ``rows`` is read several times, so it should be stored.
         """
         old = before.tables[name]
-        touched = [r[0] for r in rows.select(part_of(key, old.parts)).distinct().collect()]
+        touched = [0] if old.parts == 1 else [r[0] for r in rows.select(part_of(key, old.parts)).distinct().collect()]
         kept = before.read(name, touched).join(rows.select(key), key, "left_anti").select(*old.columns.names)
         new = self.write(name, kept.unionByName(rows.select(*old.columns.names)), key, old.parts)
         return Table(old.columns, {k: p for k, p in old.paths.items() if k not in touched} | new.paths, old.parts)

@@ -69,6 +69,12 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
     )
 
 
+def _blank_names(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    """``rows`` with blank partition names restored: a folder can't be named '', so they are read back as NULL."""
+    names = [c for c in partitions if c != "run_id"]
+    return rows.withColumns({c: F.coalesce(c, F.lit("")) for c in names})
+
+
 def weekly_id_counts(hits: DataFrame) -> DataFrame:
     """Distinct hit ids per (country, label, week of the posting's wall-clock day)."""
     posted = dates.wall_clock("created")
@@ -113,14 +119,15 @@ def read_stream_hits(spark: SparkSession, paths: CaptureStreamPaths, schema=None
     reader = spark.read.option("basePath", paths.hits)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(paths.hits).where(F.col("src_pos").isNotNull()).select(*LANDED_HIT_COLUMNS)
+    hits = _blank_names(reader.parquet(paths.hits).where(F.col("src_pos").isNotNull()), HIT_PARTITIONS)
+    return hits.select(*LANDED_HIT_COLUMNS)
 
 
 def read_stream_counts(spark: SparkSession, paths: CaptureStreamPaths) -> DataFrame:
     """Current distinct-id counts per (country, label, week)."""
     schema = "week_start date, n_ids bigint, country string, job_title_short string"
     counts = spark.read.schema(schema).parquet(paths.counts).where(F.col("week_start").isNotNull())
-    return counts.select("country", "job_title_short", "week_start", "n_ids")
+    return _blank_names(counts, COUNT_PARTITIONS).select("country", "job_title_short", "week_start", "n_ids")
 
 
 def start_capture_stream(

@@ -9,6 +9,7 @@ import pytest
 from hirelake import schemas
 from hirelake.plans import archive, terms
 from hirelake.plans.refresh import rebuild_star, refresh_star
+from hirelake.sinks.commits import TableSet
 from hirelake.sinks.tables import TableStore
 
 
@@ -27,15 +28,15 @@ def test_open_adverts_count_as_at_risk(spark):
 
 
 def test_each_merge_builds_on_the_last(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), "merge_test_")
+    tables = TableSet(spark, str(tmp_path))
     first = _rows(spark, ("a", "r", 1, "old", "x"), ("b", "r", 1, "kept", "x"), ("b", "r", 1, "kept", "x"))
     second = _rows(spark, ("a", "r", 2, "new", "x"), ("c", "r", 2, "added", "x"))
-    archive.merge_loads(store, first.unionByName(second))
-    titles = lambda: sorted(r.title for r in store.table("raw", "all_job_postings").collect())
+    archive.merge_loads(tables, first.unionByName(second))
+    titles = lambda: sorted(r.title for r in tables.snapshot().read(archive.ADVERTS).collect())
     assert titles() == ["added", "kept", "kept", "new"]
-    audit = store.table("raw", "merge_audit").orderBy("load_date").collect()
+    audit = tables.snapshot().read(archive.MERGES).orderBy("load_date").collect()
     assert [tuple(r)[1:] for r in audit] == [(2, 0, 3), (1, 1, 4)]
-    archive.merge_loads(store, second)
+    archive.merge_loads(tables, second)
     assert titles() == ["added", "kept", "kept", "new"]
 
 

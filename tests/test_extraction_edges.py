@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators.paging import planned_page_count, planned_pages
-from hirelake.plans.extraction import extract
+from hirelake.plans.extraction import extract, search_grid
 
 SCHEMA = "run_id bigint, country string, job_title string, page int, status int, fetched_at timestamp, body string"
 T0 = datetime(2025, 3, 1, 12, 0, 0)
@@ -61,3 +61,10 @@ def test_non_json_success_body_fails(spark):
     rows = [(3, "gb", "x", 1, 200, T0, "<html>not json</html>")]
     with pytest.raises(Exception):
         extract(spark.createDataFrame(rows, SCHEMA)).hits.collect()
+
+
+def test_all_unicode_white_space_is_trimmed(spark):
+    spaces = "\u00a0\u3000\x1f \t\n"
+    rows = spark.createDataFrame([(f"{spaces}gb{spaces}", f"{spaces}data engineer{spaces}")], "country string, job_title string")
+    found = search_grid(rows).first()
+    assert (found["country"], found["job_title_short"]) == ("gb", f"{spaces}data engineer")

@@ -107,3 +107,9 @@ def test_ordered_keys_gap_free_across_partitions(spark):
     keyed = number_in_order(df, [F.col("name").asc()], "key", "K", partitions=7).collect()
     by_name = sorted((r["name"], r["key"]) for r in keyed)
     assert [k for _, k in by_name] == [f"K{i}" for i in range(1, 5001)]
+
+
+def test_nothing_predicted_without_labels(spark):
+    rows = [("1", None, None, None, "a", "", "n/a", "t")]
+    stg = spark.createDataFrame(rows, "id string, minimum_salary double, maximum_salary double, salary_avg_year double, role string, region string, contract_type string, title string")
+    assert prediction.predict_missing(stg).collect() == []

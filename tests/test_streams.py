@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 from compare import spark_rows
 from conftest import sf_dir
@@ -70,3 +71,16 @@ def test_snapshot_stream_order_independent(spark, tmp_path):
     got = current_snapshot(spark, raw, paths, load_ts)
     expected = upsert_rows(raw, snapshot_rows(landed.landed_hits(spark, d), load_ts))
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
+
+
+def test_blank_titles_stream_as_in_a_batch(spark, tmp_path):
+    # A search without a title, made up for the test.
+    body = '{"count": 1, "results": [{"id": "7", "created": "2025-03-04T10:00:00Z"}]}'
+    row = [(1, "gb", "  ", 1, 200, datetime(2025, 3, 5), body), (1, "gb", "cook", 1, 200, datetime(2025, 3, 5), body)]
+    responses = spark.createDataFrame(row, "run_id long, country string, job_title string, page int, status int, fetched_at timestamp, body string")
+    responses.coalesce(1).write.parquet(f"{tmp_path}/in")
+    paths, hits = CaptureStreamPaths(f"{tmp_path}/out"), extract(responses).hits
+    for _ in range(2):  # the second run finds nothing new
+        start_capture_stream(spark, f"{tmp_path}/in", paths, responses.schema).awaitTermination()
+        assert sorted(spark_rows(read_stream_hits(spark, paths, hits.schema))) == sorted(spark_rows(hits))
+        assert sorted(spark_rows(read_stream_counts(spark, paths))) == sorted(spark_rows(weekly_id_counts(hits)))
