@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.dart_minhash import _FACTOR, _INVERSE, _powers, mix
 from hirelake.llm.suffixes import suffix_array
-from hirelake.session import materialize
+from hirelake.session import DEFAULT_BROADCAST_BYTES, materialize
 
 LENGTH = 400
 PART = 150
 #: Stretches with one anchor that are sorted together; larger groups are told apart by shuffling their strings' hashes.
 GROUP = 2000
 _PACK_BYTES = 1 << 20
+_PLACE_BYTES = 56
 _STRETCH = "array<struct<part:long,content:long,low:int,high:int>>"
 
 
@@ -86,6 +87,12 @@ def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edge[::2].tolist(), (edge[1::2] - 1).tolist(), strict=True))
 
 
+def _to_texts(places: DataFrame, lists: str) -> DataFrame:
+    """``places`` in texts, broadcast if its lists measure little, so that the texts are not shuffled to meet it."""
+    held = places.agg(F.sum(F.size(lists) * _PLACE_BYTES + 64)).first()[0] or 0
+    return F.broadcast(places) if held <= DEFAULT_BROADCAST_BYTES // 2 else places
+
+
 def find_repeats(documents: DataFrame, length: int = LENGTH, part: int = PART, group: int = GROUP) -> DataFrame:
     """(doc_id, runs): the starts, from low to high, of repeated strings in each document that has any."""
 
@@ -104,8 +111,8 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, part: int = PART, g
 
     parts = contents.groupBy("part").agg(F.count(F.lit(1)).alias("_texts"), F.min("n").alias("_least")).where("_texts > 1 AND _least = 1")
     open_ = contents.join(parts, "part").select("part", "_texts", "n", "doc_id", "low", "high")
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("part", "_texts", "n", "low", "high")).alias("_open"))
-    data = documents.select("doc_id", F.col("text").cast("binary").alias("_data")).join(wanted, "doc_id")
+    wanted = materialize(open_.groupBy("doc_id").agg(F.collect_list(F.struct("part", "_texts", "n", "low", "high")).alias("_open")))
+    data = documents.select("doc_id", F.col("text").cast("binary").alias("_data")).join(_to_texts(wanted, "_open"), "doc_id")
     strings = materialize(
         data.select("doc_id", "_data", F.explode("_open").alias("o")).select(
             "doc_id", "o.*", F.expr(f"substring(_data, o.low + 1, o.high - o.low + {length})").alias("data")
@@ -139,7 +146,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, **options) -> Dat
     Strings are judged on the input, so all copies of a passage go. ``kept`` may end in the
     middle of a character. A null text has no bytes; texts below ``length`` bytes stay whole.
     """
-    runs = find_repeats(documents, length, **options).withColumnRenamed("doc_id", "_id")
+    runs = materialize(find_repeats(documents, length, **options).withColumnRenamed("doc_id", "_id"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -156,6 +163,6 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, **options) -> Dat
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
     data = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_data"))
-    return data.join(runs, F.col("doc_id") == F.col("_id"), "left").select(
+    return data.join(_to_texts(runs, "runs"), F.col("doc_id") == F.col("_id"), "left").select(
         "doc_id", F.octet_length("_data").cast("long").alias("n_bytes"), cut("_data", "runs").alias("_cut")
     ).select("doc_id", "n_bytes", "_cut.*")
