@@ -15,10 +15,15 @@ from hirelake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or with two languages equally likely."""
+    """Drop documents without a letter or with two languages equally likely.
+
+    If no document has a ``lang``, there is nothing to learn and only those without a letter go.
+    """
     model = language.train(documents, documents.select("doc_id", F.col("lang").alias("label")))
-    told = documents.withColumn("_found", language.language(model, F.col("text")))
-    return told.where((F.col("_found.lang") != language.UNKNOWN) & ~F.col("_found.ambiguous")).drop("_found")
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    told = documents.select(F.struct("*").alias("document"), language.language(model, F.col("text")).alias("found"))
+    return told.where((F.col("found.lang") != language.UNKNOWN) & ~F.col("found.ambiguous")).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
