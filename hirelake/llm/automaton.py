@@ -146,29 +146,47 @@ def compile_patterns(patterns: list[tuple[bytes, bool]]) -> Automaton:
     return Automaton(classes, small.astype(np.int32).ravel(), ends[keep[order]].astype(np.uint8), resets)
 
 
+def _run(dfa: Automaton, kind: np.ndarray, starts: np.ndarray, length: np.ndarray, state: np.ndarray, found: np.ndarray | None = None) -> np.ndarray:
+    """States in which the lanes end that begin at ``starts`` in ``state``; fills ``found`` on the way."""
+    order = np.argsort(-length, kind="stable")
+    at, state, length = starts[order], state[order], length[order]
+    width = len(dfa.table) // len(dfa.ends)
+    for n in np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left"):  # lanes that go on
+        state[:n] = dfa.table[state[:n] * width + kind[at[:n]]]
+        if found is not None:
+            found[at[:n]] = dfa.ends[state[:n]]
+        at[:n] += 1
+    last = np.empty_like(state)
+    last[order] = state
+    return last
+
+
 def scan(dfa: Automaton, data: np.ndarray) -> np.ndarray:
     """For each byte, the bits of the patterns of which a match can end there.
 
-    The bytes are cut into lanes that begin after a byte that resets every state, and all
-    lanes advance together, a byte at a time. A long stretch without such a byte stays one
-    lane and takes as many steps as it has bytes.
+    The bytes are cut into lanes that advance together, a byte at a time. A lane begins after
+    a byte that resets every state, if one is near. Otherwise it begins anywhere: the lanes
+    before such ones are first run from every state that a lane can end in, which tells the
+    state each lane really begins in. The time grows with the bytes, whatever they are.
     """
-    found = np.zeros(len(data), np.uint8)
-    cuts = np.flatnonzero(dfa.resets[data]) + 1
-    near = np.searchsorted(cuts, np.arange(LANE, len(data), LANE))
-    starts = np.unique(np.concatenate([[0], cuts[near[near < len(cuts)]]]))
-    starts = starts[starts < len(data)]
+    grid = np.arange(LANE, len(data), LANE)
+    cuts = np.append(np.flatnonzero(dfa.resets[data]) + 1, len(data) + LANE)
+    near = cuts[np.searchsorted(cuts, grid)]
+    inside = near >= grid + LANE
+    starts = np.append(0, np.where(inside, grid, near))
     length = np.diff(np.append(starts, len(data)))
-    order = np.argsort(-length, kind="stable")
-    at, length = starts[order], length[order]
     kind = dfa.classes[data]
-    width = len(dfa.table) // len(dfa.ends)
-    state = np.zeros(len(at), np.int32)
-    active = np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")
-    for n in active:
-        if n < len(at):
-            at, state = at[:n], state[:n]
-        state = dfa.table[state * width + kind[at]]
-        found[at] = dfa.ends[state]
-        at = at + 1
+    state = np.zeros(len(starts), np.int32)
+
+    before = np.flatnonzero(inside)  # lanes followed by one that begins anywhere
+    if len(before):
+        ends, todo = {}, [0]
+        for s in todo:  # grows while new states are met
+            ends[s] = _run(dfa, kind, starts[before], length[before], np.full(len(before), s, np.int32))
+            todo += sorted(set(np.unique(ends[s]).tolist()) - set(todo))
+        for i, lane in enumerate(before.tolist()):
+            state[lane + 1] = ends[int(state[lane])][i]
+
+    found = np.zeros(len(data), np.uint8)
+    _run(dfa, kind, starts, length, state, found)
     return found
