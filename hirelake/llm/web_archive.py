@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Headers that derived records take over from their response.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID")
+#: Extension header for the digest of the payload that a record is derived from.
+SOURCE_DIGEST = "WARC-Refers-To-Payload-Digest"
 #: Date of responses of which the time of capture is unknown.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 END = "\r\n\r\n"
@@ -23,22 +26,58 @@ END = "\r\n\r\n"
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|pre|blockquote|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_ROOT = re.compile(r"<html\b[^>]*", re.I)
+_LANG = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_ANCHOR = re.compile(r"<a\b", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+
+# Pages may hold any number of tags that never end. All below reads a page a fixed number of times.
+
+
+def _replace_tags(tag: re.Pattern, by: str, text: str) -> str:
+    """``text`` with each ``tag`` replaced; behind the last ``>`` none can end, so none is looked for."""
+    end = text.rfind(">") + 1
+    return tag.sub(by, text[:end]) + text[end:]
 
 
 def plain_text(page: str) -> str:
     """Visible text of a page: a line for each block, white space folded, entities resolved."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(_replace_tags(_TAG, "", _replace_tags(_BLOCK, "\n", _HIDDEN.sub(" ", page))))
     return "\n".join(x for line in text.split("\n") if (x := " ".join(line.split())))
 
 
+def _title(page: str) -> str | None:
+    start = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and _TITLE_END.search(page, start.end())
+    return page[start.end() : end.start()] if end else None
+
+
+def _language(page: str) -> str | None:
+    found = (_LANG.search(page, *tag.span()) for tag in _ROOT.finditer(page))
+    return next((x[1] for x in found if x), None)
+
+
+def _links(page: str) -> Iterator[str]:
+    """Target of each link; a quoted one may hold ``>``."""
+    at, close = 0, -1
+    while tag := _ANCHOR.search(page, at):
+        if close < tag.end():
+            close = page.find(">", tag.end()) % (len(page) + 1)  # the end of the page if there is none
+        at = close
+        for name in _HREF.finditer(page, tag.end(), close):
+            if value := _VALUE.match(page, name.end()):
+                yield next(filter(None, value.groups()), "")
+                at = value.end()
+                break
+
+
 def describe(page: str) -> str:
     """Fields of the metadata record: title, language and outgoing links, as far as the page has them."""
-    fields = [(name, found[1]) for name, found in (("title", _TITLE.search(page)), ("language", _LANG.search(page))) if found]
-    fields += [("outlink", next(filter(None, m.groups()), "")) for m in _LINK.finditer(page)]
-    return "".join(f"{name}: {' '.join(html.unescape(value).split())}\r\n" for name, value in fields)
+    fields = [("title", _title(page)), ("language", _language(page)), *(("outlink", x) for x in _links(page))]
+    return "".join(f"{name}: {' '.join(html.unescape(value).split())}\r\n" for name, value in fields if value is not None)
 
 
 def _record_id(*parts: Column) -> Column:
@@ -89,6 +128,7 @@ def derive_records(found: DataFrame) -> DataFrame:
         line("WARC-Record-ID", F.col("record_id")),
         line("WARC-Refers-To", F.col("refers_to")),
         *(line(name, F.col("headers")[name]) for name in KEPT_HEADERS),
+        line(SOURCE_DIGEST, F.col("headers")["WARC-Payload-Digest"]),
         line("WARC-Block-Digest", F.col("digest")),
         line("Content-Type", F.col("content_type")),
         line("Content-Length", F.octet_length("block").cast("string")),

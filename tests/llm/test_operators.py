@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -208,6 +209,7 @@ def test_archive_records_read_back(spark, tmp_path):
     assert ("title: T & x\r\nlanguage: en\r\noutlink: /q\r\n") in [b for h, b in found]
     assert "Hi é\nq" in [b for h, b in found]
     rows = records.collect()
+    assert all(f"WARC-Refers-To-Payload-Digest: {r['source_digest']}\r\n" in r["record"] for r in rows)
     assert len({r["record_id"] for r in rows}) == 4 and len({r["refers_to"] for r in rows}) == 2
 
 
@@ -216,3 +218,16 @@ def test_text_kept_without_end_of_head():
         for body in ("<body>", ""):
             page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{end}{body}<p>Hi</p><p>there</p>"
             assert web_archive.plain_text(page) == "Hi\nthere"
+
+
+def test_pages_of_tags_that_never_end_are_read_in_linear_time():
+    for piece in ("<a ", "<p ", "<title>", "<html ", "<a href=x ", "<a href='"):
+        page = piece * (1_000_000 // len(piece))
+        start = time.process_time()
+        web_archive.plain_text(page), web_archive.describe(page)
+        assert time.process_time() - start < 5  # 60 KB took 30 s
+
+
+def test_page_fields_of_odd_tags():
+    page = """<html><html lang=de><title>a<b</title><a name=x href=">1">t</a><a <a href = '2'><a href=><a title="3" href=4"""
+    assert web_archive.describe(page) == "title: a<b\r\nlanguage: de\r\noutlink: >1\r\noutlink: 2\r\noutlink: 4\r\n"
