@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
-from hirelake.plans import archive, sightings, spans
+from hirelake.plans import archive, backfill, sightings, spans, vacancies
 from hirelake.session import run_dir
 from hirelake.sinks.commits import TableSet
 from hirelake.sources.tables import read_raw_snapshot, read_table, table_path
@@ -41,3 +41,13 @@ def distinct_adverts_by_load_span(spark: SparkSession, data_dir: str, warehouse:
     """Approximate number of different adverts in every span of archived loads, from stored summaries."""
     tables = TableSet(spark, f"{warehouse or run_dir(spark, 'load_spans')}/load_summaries")
     return spans.distinct_by_span(spans.summarize_loads(tables, read_archive(spark, data_dir)))
+
+
+def backfill_salary_by_role(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The role salary report of every archived load, with its change since the role's last one."""
+    return backfill.backfill_reports(TableSet(spark, f"{warehouse or run_dir(spark, 'backfill')}/reports"), read_archive(spark, data_dir))
+
+
+def reposted_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vacancy with how long it has been open, re-posts under new ids included."""
+    return vacancies.reposted_vacancies(read_archive(spark, data_dir))

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs.landed import job_store
-from hirelake.plans import approximate, breaks, dimensions, distributions, facts, marts, prediction, quality, resolution, sampling, search, staging, terms
-from hirelake.plans.refresh import refresh_star
+from hirelake.plans import approximate, breaks, catalogue, dimensions, distributions, facts, marts, prediction, quality, resolution, sampling, search, staging, terms
+from hirelake.plans.refresh import refresh_star, stored_objects
 from hirelake.session import materialize
 from hirelake.sinks.tables import TableStore
 from hirelake.sources.tables import read_job_searches, read_raw_snapshot
@@ -205,6 +205,13 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, warehouse: str | Non
     return refresh_star(spark, read_raw_snapshot(spark, data_dir), store)
 
 
+def document_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh the stored star and describe every column of its tables and reports."""
+    store, _ = job_store(spark, "document_star", warehouse)
+    refresh_star(spark, read_raw_snapshot(spark, data_dir), store)
+    return catalogue.describe_columns(spark, stored_objects(store))
+
+
 def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with swapped, hourly-sized, outsized or one-sided salaries."""
     return quality.salary_anomalies(read_raw_snapshot(spark, data_dir))

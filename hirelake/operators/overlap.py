@@ -26,24 +26,26 @@ def undecided(placed: DataFrame) -> DataFrame:
     return placed.join(mixed, "bucket", "left_semi")
 
 
-def links_between_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def links_between_groups(members: DataFrame, sets: DataFrame, threshold: float, **further: float) -> DataFrame:
     """(a, b) that join groups of ``members`` (bucket, rep, component) with similar sets in one bucket.
 
     ``sets`` (rep, units) has an array without repeats for each member; two are similar from
-    ``threshold`` Jaccard similarity on. They are compared inside tasks, block by block, and only
+    ``threshold`` Jaccard similarity on. ``further`` names more such columns of ``sets`` that must
+    be similar too, each with its own threshold. Members are compared inside tasks, block by block, and only
     links that join groups leave them.
     """
     met = deal(members, ["bucket"], "rep", block=1024, pack=1024).select("rep", "component", "unit", "side", "pack").join(sets, "rep")
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
         pack = pack.sort_values(["unit", "rep"], kind="stable")
-        rep, component, held = (pack[c].to_numpy() for c in ("rep", "component", "units"))
+        rep, component = pack["rep"].to_numpy(), pack["component"].to_numpy()
         out = []
         for a, b in units(pack["unit"].to_numpy()):
-            shared = shared_units(held[a:b])
-            size = np.array([len(x) for x in held[a:b]])
-            linked = shared >= threshold * (size[:, None] + size[None, :] - shared)
-            linked &= component[a:b, None] != component[None, a:b]
+            linked = component[a:b, None] != component[None, a:b]
+            for column, least in {"units": threshold, **further}.items():
+                held = pack[column].to_numpy()[a:b]
+                shared, size = shared_units(held), np.array([len(x) for x in held])
+                linked &= shared >= least * (size[:, None] + size[None, :] - shared)
             pairs = np.stack(np.nonzero(np.triu(linked)))
             low = local_groups(pairs, b - a)
             out += [(x, y) for x, y in zip(rep[a:b], rep[a:b][low], strict=True) if x != y]

@@ -110,6 +110,11 @@ def publish_reports(store: TableStore, *names: str) -> list[DataFrame]:
     return [store.publish_view("marts", name, REPORTS[name].format(**tables)) for name in names]
 
 
+def stored_objects(store: TableStore) -> dict[str, DataFrame]:
+    """The stored tables and published reports of the star by name, in layer order."""
+    return {f"{schema}.{name}": store.table(schema, name) for schema, name in [*LAYERS, *(("marts", name) for name in REPORTS)]}
+
+
 def refresh_counts_sql(fact_ctes: str) -> str:
     """Reference SQL (DuckDB): the row count of each refreshed object, after ``fact_ctes``."""
     return f"""{fact_ctes}

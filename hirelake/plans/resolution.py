@@ -1,7 +1,7 @@
 """Entity resolution over the snapshot: re-posted adverts and company spelling variants.
 
-MinHash bands bring adverts of one company together, the shared part of their descriptions
-decides, and clusters are the connected components of the links. One comparison for each
+MinHash bands bring adverts of one company together, the shared parts of their descriptions
+and titles decide, and clusters are the connected components of the links. One comparison for each
 advert of a band joins large clusters. Only bands that then still hold several clusters
 (boilerplate text of one agency) are compared in full, so that no link between them is lost.
 """
@@ -23,19 +23,25 @@ LEGAL_SUFFIXES = ("ltd", "limited", "plc", "inc", "llc", "llp", "gmbh", "ag", "s
 
 SHINGLE = 5
 SIMILARITY = 0.8
+TITLE_SIMILARITY = 0.6  # one word more or less in a title of three, but no other job or rank
 BANDS = 16
 ROWS = 4  # two descriptions at the threshold miss each other in all bands once in 4,600 pairs
 
 
 def _shingles(adverts: DataFrame) -> DataFrame:
-    """(id, company, shingles) of adverts with a company and a description: distinct hashes of five-word runs."""
+    """(id, company, shingles, title) of adverts with a company and a description.
+
+    Shingles are distinct hashes of five-word runs. The title is the set of its words of more
+    than one letter, which leaves out marks such as m/w/d.
+    """
+    title = F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
     words = F.filter(F.split(F.lower(F.col("description")), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
     runs = F.expr(f"transform(sequence(0, greatest(size(_w) - {SHINGLE}, 0)), i -> xxhash64(slice(_w, i + 1, {SHINGLE})))")
     return (
         adverts.where(F.col("description").isNotNull() & F.col("company_name").isNotNull())
-        .select("id", normalized_name("company_name").alias("company"), words.alias("_w"))
+        .select("id", normalized_name("company_name").alias("company"), words.alias("_w"), F.array_distinct(title).alias("title"))
         .where(F.size("_w") > 0)
-        .select("id", "company", F.array_distinct(runs).alias("shingles"))
+        .select("id", "company", F.array_distinct(runs).alias("shingles"), "title")
     )
 
 
@@ -43,8 +49,9 @@ def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     """Clusters of distinct ids re-posting one advert: (cluster_id, id, n_ids, company_name, title).
 
     Two adverts of one company are linked if their descriptions share at least 0.8 of their
-    five-word shingles; a cluster is everything reachable by links. Of an id stored more than
-    once, the latest load counts.
+    five-word shingles and their titles at least 0.6 of their words, so that different jobs with
+    one boilerplate stay apart; a cluster is everything reachable by links. Adverts without a
+    title only link with each other. Of an id stored more than once, the latest load counts.
     """
     order = [F.col("load_date").desc_nulls_last()] if "load_date" in raw.columns else []
     order += [F.col(c).asc_nulls_last() for c in ("title", "company_name", "description")]
@@ -58,9 +65,13 @@ def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     lead = keyed.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("_last")).where("lead <> _last").drop("_last")
     members = materialize(keyed.join(lead, "band"))
     pairs = members.where("id <> lead").select("id", "lead").distinct()
-    side = cut.select(F.col("id").alias("lead"), F.col("shingles").alias("_other"))
-    shared = F.size(F.array_intersect("shingles", "_other"))
-    alike = shared >= SIMILARITY * (F.size("shingles") + F.size("_other") - shared)
+    side = cut.select(F.col("id").alias("lead"), F.col("shingles").alias("_shingles"), F.col("title").alias("_title"))
+
+    def similar(column: str, least: float) -> F.Column:
+        shared = F.size(F.array_intersect(column, f"_{column}"))
+        return shared >= least * (F.size(column) + F.size(f"_{column}") - shared)
+
+    alike = similar("shingles", SIMILARITY) & similar("title", TITLE_SIMILARITY)
     links = materialize(pairs.join(cut, "id").join(side, "lead").where(alike).select("id", "lead"))
 
     # Adverts of different clusters that share a band are compared with each other.
@@ -68,8 +79,8 @@ def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     placed = members.withColumnsRenamed({"band": "bucket", "id": "rep"}).join(groups, "rep", "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
     )
-    sets = cut.select(F.col("id").alias("rep"), F.col("shingles").alias("units"))
-    more = links_between_groups(materialize(undecided(placed)), sets, SIMILARITY)
+    sets = cut.select(F.col("id").alias("rep"), F.col("shingles").alias("units"), "title")
+    more = links_between_groups(materialize(undecided(placed)), sets, SIMILARITY, title=TITLE_SIMILARITY)
     groups = materialize(connected_components(links.unionByName(more.toDF("id", "lead"))))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))
     return groups.join(sizes, "component").join(adverts, "id").select(

@@ -27,6 +27,7 @@ from hirelake.operators.paging import SEARCH_KEY
 from hirelake.plans.extraction import extract, search_labels
 from hirelake.sinks.envelopes import envelopes, land_envelopes
 from hirelake.schemas import LANDED_HIT_COLUMNS
+from hirelake.session import broadcast_if_small, materialize
 
 HIT_PARTITIONS = ["country", "job_title_short", "run_id", "search_country", "search_title"]
 COUNT_PARTITIONS = ["country", "job_title_short"]
@@ -92,9 +93,9 @@ def _process_batch(spark: SparkSession, paths: CaptureStreamPaths, count_weeks:
         if not runs:
             return
         _overwrite_partitions(batch, paths.log, ["run_id", "batch_id"])
-        touched = batch.select(*SEARCH_KEY).distinct()
+        touched = materialize(batch.select(*SEARCH_KEY).distinct())
         logged = spark.read.schema(batch.schema).parquet(paths.log).where(F.col("run_id").isin(runs)).drop("batch_id")
-        captures = logged.join(F.broadcast(touched), SEARCH_KEY, "left_semi")
+        captures = logged.join(broadcast_if_small(touched), SEARCH_KEY, "left_semi")
         ex = extract(captures)
         hits = ex.hits
         # Every touched search keeps a partition, with a position-less marker row when it has no hits.
