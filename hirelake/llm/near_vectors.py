@@ -120,7 +120,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000)
     Vectors link if their labels are equal and their cosine in double precision is at least
     ``cosine``. ``n_links`` counts the linked vectors, equal ones included; ``component_id`` is
     the smallest vec_id reachable by links. A vector links with nothing if it or its label is
-    null, if it is zero, or if it holds a null or non-finite component. Vectors of different
+    null, if it is zero, or if it holds a null or non-finite component. Repeated rows are separate
+    vectors, each with a row of its own, and an empty table gives no rows. Vectors of different
     lengths never link; those of each length are compared among themselves, with a rotation
     learned from about ``sample`` of them.
     """
@@ -145,10 +146,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000)
             (F.coalesce("_n", F.lit(0)) + F.col("copies") - 1).alias("_links"), F.coalesce("component", "rep").alias("_component"),
         )
     )
-    told = valid.join(counted, (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))).select(
-        F.col("vec_id").alias("_id"), "_links", "_component"
-    )
-    return vectors.select("vec_id").join(told, F.col("vec_id") == F.col("_id"), "left").select(
+    # Other vectors are in no group, so they find no match.
+    return vectors.select("vec_id", "label", "embedding").join(counted, (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding")), "left").select(
         "vec_id", F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("_component", "vec_id").alias("component_id")
     )
 

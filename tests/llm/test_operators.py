@@ -231,3 +231,11 @@ def test_pages_of_tags_that_never_end_are_read_in_linear_time():
 def test_page_fields_of_odd_tags():
     page = """<html><html lang=de><title>a<b</title><a name=x href=">1">t</a><a <a href = '2'><a href=><a title="3" href=4"""
     assert web_archive.describe(page) == "title: a<b\r\nlanguage: de\r\noutlink: >1\r\noutlink: 2\r\noutlink: 4\r\n"
+
+
+def test_repeated_vectors_keep_a_row_each(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [1.0, 0.01], "a"), (3, [0.0, 0.0], "a"), (3, [0.0, 0.0], "a"), (4, [1.0, 0.0], None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    got = sorted(tuple(r) for r in near_vectors(vectors).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3), (4, 0, 4)]
+    assert near_vectors(vectors.limit(0)).count() == 0
