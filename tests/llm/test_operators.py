@@ -192,6 +192,17 @@ def test_classifiers_learn_and_take_odd_texts(spark):
     assert [r[0] for r in new.select(language.language(codes, new.text)["lang"]).collect()] == ["und", "und", "und", "aa", "zz"]
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Only documents with a large hash show what parts the classes; the others are alike. Texts are made up.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    labels = spark.range(10_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("label"))
+    mark = F.when(place < 0.5, "same words").when(F.col("label") == 1, "calm river").otherwise("zigzag buzz")
+    model = quality.train(labels.select("doc_id", mark.alias("text")), labels, part_rows=4000)
+    new = frame(spark, ["zigzag buzz", "calm river"])
+    low, high = (r[0] for r in new.orderBy("doc_id").select(quality.quality(model, new.text)).collect())
+    assert low < 0.3 < high
+
+
 def test_archive_records_read_back(spark, tmp_path):
     pages = [(1, "http://a/ b", "<html lang='en'><title>T &amp; x</title><body><p>Hi <b>é</b></p><a href=/q>q</a></body>"), (2, None, None)]
     records = web_archive.derive_records(web_archive.responses(spark.createDataFrame(pages, "page_id long, url string, html string")))
