@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.plans.loading import ntz_literal
+from hirelake.session import broadcast_if_small
 from hirelake.sinks.commits import Snapshot, Table, TableSet
 
 ADVERTS, MERGES = "all_job_postings", "merge_audit"
@@ -50,7 +51,7 @@ def merge_load(tables: TableSet, before: Snapshot, batch: DataFrame, load_date:
     replaced = stored = 0
     if ADVERTS in before:
         new = batch.select("id", F.lit(True).alias("_new")).distinct()
-        old = before.read(ADVERTS).select("id").join(new, "id", "left")
+        old = before.read(ADVERTS).select("id").join(broadcast_if_small(new), "id", "left")
         replaced, stored = old.agg(F.count_distinct(F.when(F.col("_new"), F.col("id"))), F.count_if(F.col("_new").isNull())).first()
         merged = tables.replace_keys(ADVERTS, before, batch, "id")
     else:

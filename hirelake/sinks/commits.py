@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelake.session import broadcast_if_small
+
 PART = "_part"
 _LOG = "commit long, name string, columns string, parts int, part int, path string"
 
@@ -78,14 +80,20 @@ class TableSet:
                 table.paths[row["part"]] = row["path"]
         return Snapshot(self.spark, newest, tables)
 
-    def write(self, name: str, rows: DataFrame, key: str | None = None, parts: int = 1) -> Table:
-        """Write ``rows`` to a new folder, split into ``parts`` if there is a ``key``; nothing refers to it yet."""
+    def write(self, name: str, rows: DataFrame, key: str | None = None, parts: int = 1, kept: DataFrame | None = None) -> Table:
+        """Write ``rows`` to a new folder, split into ``parts`` if there is a ``key``; nothing refers to it yet.
+
+        ``kept`` are further rows, read from such parts. They are written from where they are read.
+        """
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         if key is None or parts == 1:
-            rows.write.parquet(path)
+            (rows if kept is None else kept.unionByName(rows)).write.parquet(path)
             return Table(rows.schema, {0: path})
         split = rows.withColumn(PART, part_of(key, parts))
-        split.hint("rebalance", PART).write.partitionBy(PART).parquet(path)  # splits large parts, joins small ones
+        moved = split.hint("rebalance", PART)  # splits large parts, joins small ones
+        if kept is not None:
+            moved = kept.withColumn(PART, part_of(key, parts)).unionByName(moved)
+        moved.write.partitionBy(PART).parquet(path)
         found = self.spark.read.schema(split.schema).parquet(path).select(PART).distinct().collect()  # one row a part
         return Table(rows.schema, {r[0]: f"{path}/{PART}={r[0]}" for r in found}, parts)
 
@@ -96,8 +104,9 @@ class TableSet:
         """
         old = before.tables[name]
         touched = [0] if old.parts == 1 else [r[0] for r in rows.select(part_of(key, old.parts)).distinct().collect()]
-        kept = before.read(name, touched).join(rows.select(key), key, "left_anti").select(*old.columns.names)
-        new = self.write(name, kept.unionByName(rows.select(*old.columns.names)), key, old.parts)
+        replaced = broadcast_if_small(rows.select(key).distinct())
+        kept = before.read(name, touched).join(replaced, key, "left_anti").select(*old.columns.names)
+        new = self.write(name, rows.select(*old.columns.names), key, old.parts, kept)
         return Table(old.columns, {k: p for k, p in old.paths.items() if k not in touched} | new.paths, old.parts)
 
     def commit(self, before: Snapshot, changed: dict[str, Table]) -> Snapshot:

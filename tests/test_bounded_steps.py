@@ -11,4 +11,15 @@ from hirelake.plans import prediction, resolution, search, vacancies
 from hirelake.sinks import commits
 
 
+def test_salary_model_learns_in_parts_of_bounded_size(spark, monkeypatch):
+    class Pipeline:
+        def fit(self, rows):
+            return [r[0] for r in rows.groupBy(F.spark_partition_id()).count().select("count").collect()]
 
+    monkeypatch.setattr(prediction, "PART_ROWS", 50, raising=False)
+    monkeypatch.setattr(prediction, "salary_pipeline", Pipeline)
+    amount = (F.col("id") + 20_000).cast("double")
+    names = [F.lit("x").alias(c) for c in ("role", "region", "contract_type", "title")]
+    rows = spark.range(0, 1000, 1, 1).select(*names, *(amount.alias(c) for c in ("minimum_salary", "maximum_salary", "salary_avg_year")))
+    sizes = prediction.train(rows)
+    assert sum(sizes) == 1000 and max(sizes) < 100
