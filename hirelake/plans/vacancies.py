@@ -13,22 +13,23 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalized_name
 from hirelake.operators.components import connected_components
-from hirelake.session import materialize
+from hirelake.session import broadcast_if_small, materialize
 
 _PLACE = ["job_title_short", "company"]
 
 
 def _similar_texts(texts: DataFrame) -> DataFrame:
-    """(x, y) of every two of ``texts`` (text, job_title_short, company, words) of one company and label that
-    share at least 4 of 5 of their words; in both directions."""
-    each = texts.select("text", *_PLACE, F.size("words").alias("n"), F.explode("words").alias("word"))
-    used = each.groupBy(*_PLACE, "word").agg(F.count(F.lit(1)).alias("used"))
+    """(x, y) of every two of ``texts`` (text, place, words) of one place that share at least 4 of 5 of their words; in both directions."""
+    places = materialize(texts.groupBy("place").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("place"))
+    met = texts.join(broadcast_if_small(places), "place")
+    each = met.select("text", "place", F.size("words").alias("n"), F.explode("words").alias("word"))
+    each = each.withColumn("used", F.count(F.lit(1)).over(Window.partitionBy("place", "word")))
     rarest = F.row_number().over(Window.partitionBy("text").orderBy("used", "word"))
     # Similar texts share all but a fifth of the words of either, hence one of these.
-    first = each.join(used, [*_PLACE, "word"]).withColumn("_at", rarest).where("_at <= n - (4 * n + 4) div 5 + 1 AND used > 1")
-    x = first.select(*_PLACE, "word", F.col("text").alias("x"), F.col("n").alias("_x"))
-    y = first.select(*_PLACE, "word", F.col("text").alias("y"), F.col("n").alias("_y"))
-    met = x.join(y, [*_PLACE, "word"]).where("x < y AND 5 * _x >= 4 * _y AND 5 * _y >= 4 * _x").select("x", "y").distinct()
+    first = materialize(each.withColumn("_at", rarest).where("_at <= n - (4 * n + 4) div 5 + 1 AND used > 1").select("place", "word", "text", "n"))
+    x = first.select("place", "word", F.col("text").alias("x"), F.col("n").alias("_x"))
+    y = first.select("place", "word", F.col("text").alias("y"), F.col("n").alias("_y"))
+    met = x.join(y, ["place", "word"]).where("x < y AND 5 * _x >= 4 * _y AND 5 * _y >= 4 * _x").select("x", "y").distinct()
     held = lambda name: texts.select(F.col("text").alias(name), F.col("words").alias(f"_{name}"))
     shared = F.size(F.array_intersect("_x", "_y"))
     alike = 5 * shared >= 4 * (F.size("_x") + F.size("_y") - shared)
@@ -46,10 +47,11 @@ def repost_links(adverts: DataFrame, times: DataFrame) -> DataFrame:
     words = F.filter(F.split(F.lower("description"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     rows = adverts.select("id", "job_title_short", normalized_name("company_name").alias("company"), F.array_sort(F.array_distinct(words)).alias("words"))
     rows = rows.dropna().where(F.size("words") > 0)
-    text = F.sha2(F.to_json(F.struct(*_PLACE, "words")).cast("binary"), 256)
-    rows = materialize(rows.withColumn("text", text).groupBy("text", "id").agg(*(F.first(c).alias(c) for c in (*_PLACE, "words"))))
-    members = materialize(rows.select("text", "id").join(times, "id"))
-    texts = rows.groupBy("text").agg(*(F.first(c).alias(c) for c in (*_PLACE, "words")))
+    # Digests stand for texts and places, and hashes of 64 bits for words: they are a fraction as long.
+    digest = lambda *columns: F.unhex(F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256))
+    rows = rows.select("id", digest(*_PLACE, "words").alias("text"), F.xxhash64(*_PLACE).alias("place"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    members = materialize(rows.select("text", "id").distinct().join(times, "id"))
+    texts = rows.groupBy("text").agg(F.first("place").alias("place"), F.first("words").alias("words"))
 
     # The id of each text that ends first and the one that begins last.
     ends = materialize(members.groupBy("text").agg(F.min(F.struct("last", "id")).alias("low"), F.max(F.struct("first", "id")).alias("high")))

@@ -23,3 +23,15 @@ def test_salary_model_learns_in_parts_of_bounded_size(spark, monkeypatch):
     rows = spark.range(0, 1000, 1, 1).select(*names, *(amount.alias(c) for c in ("minimum_salary", "maximum_salary", "salary_avg_year")))
     sizes = prediction.train(rows)
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_replacing_keys_moves_only_new_rows(spark, monkeypatch, tmp_path):
+    tables = commits.TableSet(spark, str(tmp_path))
+    rows = lambda ids, text: spark.createDataFrame([(str(i), text) for i in ids], "id string, text string")
+    before = tables.commit(tables.snapshot(), {"t": tables.write("t", rows(range(100), "old"), "id", 4)})
+    moved, new = [], rows([*range(95, 105), 95], "new")
+    hint = type(new).hint
+    monkeypatch.setattr(type(new), "hint", lambda df, name, *of: (moved.append(df.count()) if name == "rebalance" else None) or hint(df, name, *of))
+    after = tables.commit(before, {"t": tables.replace_keys("t", before, new, "id")})
+    assert moved == [11]
+    assert sorted(map(tuple, after.read("t").collect())) == sorted([(str(i), "old") for i in range(95)] + [tuple(r) for r in new.collect()])
