@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hirelake.session import broadcast_if_small, materialize
 
 _DOC = ["id", "title", "digest"]
+#: Pairs of a document's word and a phrase with it that a task scores and sorts, on average.
+PART_SCORES = 100_000
 
 
 def words(text: Column) -> Column:
@@ -39,10 +41,11 @@ def search_adverts(searches: DataFrame, raw: DataFrame, k: int = 20, k1: float =
 
     total, mean = documents.agg(F.count(F.lit(1)), F.avg("length")).first()
     spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarity = spread.select("word", F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("rarity"))
+    rarity = spread.select("word", "n", F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("rarity"))
     weight = F.col("rarity") * (k1 + 1) * F.col("f") / (F.col("f") + k1 * (1 - b + b * F.col("length") / F.lit(mean or 1.0)))
     asked = materialize(terms.join(rarity, "word"))
-    scored = held.repartition(*_DOC).join(broadcast_if_small(asked), "word").groupBy("phrase", *_DOC).agg(F.round(F.sum(weight), 9).alias("score"))
+    parts = (asked.agg(F.sum("n")).first()[0] or 0) // PART_SCORES + 1
+    scored = held.repartition(parts, *_DOC).join(broadcast_if_small(asked.drop("n")), "word").groupBy("phrase", *_DOC).agg(F.round(F.sum(weight), 9).alias("score"))
     best = Window.partitionBy("phrase").orderBy(F.desc("score"), F.asc_nulls_last("id"), F.asc_nulls_last("title"), "digest")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("phrase", "rank", "id", "title", "score")
 

@@ -35,3 +35,14 @@ def test_replacing_keys_moves_only_new_rows(spark, monkeypatch, tmp_path):
     after = tables.commit(before, {"t": tables.replace_keys("t", before, new, "id")})
     assert moved == [11]
     assert sorted(map(tuple, after.read("t").collect())) == sorted([(str(i), "old") for i in range(95)] + [tuple(r) for r in new.collect()])
+
+
+def test_reposts_are_compared_without_storing_words(spark, monkeypatch):
+    stored, materialize = [], vacancies.materialize
+    monkeypatch.setattr(vacancies, "materialize", lambda df: stored.extend(t for _, t in df.dtypes) or materialize(df))
+    # Made-up adverts.
+    text, day = "we need a calm person for our river boat", lambda n: datetime(2025, 1, n)
+    rows = [("1", "x", "A", text, day(1)), ("2", "x", "a ", text + "s", day(2)), ("3", "x", "B", text, day(3))]
+    found = vacancies.reposted_vacancies(spark.createDataFrame(rows, "id string, job_title_short string, company_name string, description string, load_date timestamp_ntz"))
+    assert sorted((r["vacancy_id"], r["n_ids"]) for r in found.collect()) == [("1", 2), ("3", 1)]
+    assert "array<string>" not in stored
