@@ -8,8 +8,11 @@ advert of a band joins large clusters. Only bands that then still hold several c
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake.functions.text import normalized_name
 from hirelake.operators.components import connected_components
@@ -45,6 +48,19 @@ def _shingles(adverts: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _least(shingles: pd.Series) -> pd.Series:
+    """For each of BANDS * ROWS hash functions the least hash of each advert's shingles."""
+    factors = np.random.default_rng(7).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    if not len(shingles):
+        return pd.Series([], dtype=object)
+    values = np.concatenate(shingles.to_list()).astype(np.int64).view(np.uint64)
+    starts = np.concatenate([[0], np.cumsum([len(x) for x in shingles])[:-1]])
+    # Shingles are hashes already, so an odd factor is enough to put them into another order.
+    least = np.stack([np.minimum.reduceat(values * f, starts) for f in factors], axis=1)
+    return pd.Series(list(least.view(np.int64)), index=shingles.index)
+
+
 def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     """Clusters of distinct ids re-posting one advert: (cluster_id, id, n_ids, company_name, title).
 
@@ -57,9 +73,8 @@ def near_duplicate_adverts(raw: DataFrame) -> DataFrame:
     order += [F.col(c).asc_nulls_last() for c in ("title", "company_name", "description")]
     adverts = first_per_key(raw, ["id"], order).select("id", "company_name", "title", "description")
     cut = materialize(_shingles(adverts))
-    least = F.expr(f"transform(sequence(1, {BANDS * ROWS}), s -> array_min(transform(shingles, x -> xxhash64(x, s))))")
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(company, b, slice(_least, b * {ROWS} + 1, {ROWS})))")
-    keyed = materialize(cut.select("id", "company", least.alias("_least")).select("id", F.explode(bands).alias("band")))
+    keyed = materialize(cut.select("id", "company", _least("shingles").alias("_least")).select("id", F.explode(bands).alias("band")))
 
     # Each advert is compared with the smallest id of each of its bands.
     lead = keyed.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("_last")).where("lead <> _last").drop("_last")

@@ -46,3 +46,25 @@ def test_reposts_are_compared_without_storing_words(spark, monkeypatch):
     found = vacancies.reposted_vacancies(spark.createDataFrame(rows, "id string, job_title_short string, company_name string, description string, load_date timestamp_ntz"))
     assert sorted((r["vacancy_id"], r["n_ids"]) for r in found.collect()) == [("1", 2), ("3", 1)]
     assert "array<string>" not in stored
+
+
+def test_search_scores_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "PART_SCORES", 10, raising=False)
+    searches = spark.createDataFrame([("river boat",), ("boat",)], "job_title string")
+    adverts = spark.createDataFrame([(f"{i:03}", "boat", "river " * (i % 3)) for i in range(100)], "id string, title string, description string")
+    parts, repartition = [], type(adverts).repartition
+    monkeypatch.setattr(type(adverts), "repartition", lambda df, *by: parts.append(by[0]) or repartition(df, *by))
+    found = search.search_adverts(searches, adverts, k=3).collect()
+    assert parts == [27]  # 100 adverts with "boat" for two phrases and 66 with "river" for one
+    assert [r["id"] for r in sorted(found, key=lambda r: (r["phrase"], r["rank"]))] == ["000", "003", "006", "002", "005", "008"]
+
+
+def test_least_hashes_agree_as_often_as_sets_overlap(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(200):
+        values = rng.integers(-(1 << 63), 1 << 63, 120).tolist()
+        rows.append((values[:110], values[10:]))  # 100 of 120 in common
+    got = spark.createDataFrame(rows, "a array<long>, b array<long>").select(resolution._least("a"), resolution._least("b")).collect()
+    same = [np.mean(np.array(a) == np.array(b)) for a, b in got]
+    assert abs(np.mean(same) - 100 / 120) < 0.02 and np.std(same) < 0.08
