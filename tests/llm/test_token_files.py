@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,6 +49,23 @@ def test_documents_read_back_in_order(spark, tmp_path, name):
     assert sum(len(r["ids"]) for r in token_files.read_documents(index).collect()) == start
 
 
+def test_many_different_words_take_few_steps(monkeypatch):
+    rng, steps = random.Random(5), []
+    word = lambda: rng.choice([str, str.capitalize, str.upper])("".join(rng.choices("abcdefghijklmnoß", k=7))) + rng.choice(["", "", ",", ".", "?!", "'s"])
+    texts = [*("" if t is None else t for t in ODD), *(" ".join(word() for _ in range(500)) for _ in range(40))]
+    encoder = token_files.Encoder(path("word_bpe_49k.json"), 1)
+    sys.setprofile(lambda frame, event, _: steps.append(event))
+    try:
+        got = encoder.encode(pa.array(texts))
+    finally:
+        sys.setprofile(None)
+    want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in got] == want
+    assert len(steps) < 20_000  # less than one for each word
+    monkeypatch.setattr(token_files, "WORD_BYTES", 0)  # forgets all words before each call
+    assert encoder.encode(pa.array(texts[::-1])) == got[::-1]
+
+
 def test_repeated_null_and_missing_documents(spark, tmp_path):
     rows = spark.createDataFrame([(None, "b"), ("k", "a"), ("k", "a"), ("k", None)], "doc_id string, text string")
     got = token_files.checksums(token_files.write_tokens(rows, str(tmp_path), path("word_bpe_49k.json")), "string").orderBy("start").collect()
